@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.locations import count_groups
-from curbside.schema import BOROUGH_NAMES, COUNT_LABEL_FALLBACK, OPTION_LABEL_FALLBACK
+from curbside.schema import (
+    BOROUGH_NAMES,
+    COUNT_LABEL_FALLBACK,
+    FIRST_DEFINITION_CTE,
+    GEOCODED_SQL,
+    LOCATION_COUNTS_CTE,
+    OPTION_LABEL_FALLBACK,
+)
 
 
 def distinct_codes(v: DataFrame) -> DataFrame:
@@ -173,3 +180,65 @@ def unknown_codes(v: DataFrame, definitions: DataFrame) -> DataFrame:
     per_code = count_groups(v.where(F.col("violation_code").isNotNull()), ["violation_code"], "ticket_count")
     known = definitions.where(F.col("code").isNotNull()).select(F.col("code").alias("violation_code")).distinct()
     return per_code.join(known, "violation_code", "left_anti")
+
+
+# Reference SQL of the code and borough queries, run by the tests in DuckDB.
+_BOROUGH_CASE = (
+    "CASE boro " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in BOROUGH_NAMES.items()) + " ELSE boro END"
+)
+_COUNT_LABEL = "coalesce(d.definition, 'Description for code ' || c.violation_code || ' not available.')"
+DISTINCT_CODES_SQL = "SELECT DISTINCT violation_code FROM parking_tickets"
+DISTINCT_BOROUGHS_SQL = "SELECT DISTINCT boro FROM parking_tickets"
+CODE_OPTIONS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY violation_code) AS BIGINT) AS option_order, violation_code"
+    " FROM (SELECT DISTINCT violation_code FROM parking_tickets WHERE violation_code IS NOT NULL)"
+)
+BOROUGH_OPTIONS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY boro) AS BIGINT) AS option_order, boro"
+    " FROM (SELECT DISTINCT boro FROM parking_tickets WHERE boro IS NOT NULL)"
+)
+BOROUGH_OPTION_LABELS_SQL = f"SELECT option_order, boro, {_BOROUGH_CASE} AS borough_name FROM ({BOROUGH_OPTIONS_SQL})"
+DECODE_BOROUGHS_SQL = f"SELECT boro, {_BOROUGH_CASE} AS borough_name FROM (SELECT DISTINCT boro FROM parking_tickets)"
+FIRST_DEFINITION_SQL = f"WITH {FIRST_DEFINITION_CTE} SELECT * FROM d"
+_GROUP_COUNTS = (
+    "SELECT violation_code, CAST(count(*) AS BIGINT) AS group_count FROM l"
+    " WHERE violation_code IS NOT NULL GROUP BY violation_code"
+)
+CODE_GROUP_COUNTS_SQL = f"WITH {LOCATION_COUNTS_CTE} {_GROUP_COUNTS}"
+DESCRIBE_CODE_COUNTS_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE}, {FIRST_DEFINITION_CTE}, c AS ({_GROUP_COUNTS})"
+    f" SELECT c.violation_code, {_COUNT_LABEL} AS label, c.group_count FROM c LEFT JOIN d ON c.violation_code = d.code"
+)
+DESCRIBE_CODE_OPTIONS_SQL = (
+    f"WITH {FIRST_DEFINITION_CTE}, c AS (SELECT DISTINCT violation_code FROM parking_tickets"
+    " WHERE violation_code IS NOT NULL) SELECT c.violation_code,"
+    " coalesce(d.definition, 'Description not available.') AS label FROM c LEFT JOIN d ON c.violation_code = d.code"
+)
+CODE_SHARES_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE}, {FIRST_DEFINITION_CTE}, c AS ({_GROUP_COUNTS}),"
+    f" s AS (SELECT {_COUNT_LABEL} AS label, CAST(sum(c.group_count) AS BIGINT) AS group_count"
+    " FROM c LEFT JOIN d ON c.violation_code = d.code GROUP BY 1)"
+    " SELECT label, group_count, group_count / (SELECT sum(group_count) FROM s) AS share FROM s"
+)
+CODE_TICKET_SHARES_SQL = (
+    f"WITH {FIRST_DEFINITION_CTE}, c AS (SELECT violation_code, count(*) AS ticket_count FROM parking_tickets"
+    f" WHERE {GEOCODED_SQL} AND violation_code IS NOT NULL GROUP BY 1),"
+    f" s AS (SELECT {_COUNT_LABEL} AS label, CAST(sum(c.ticket_count) AS BIGINT) AS ticket_count"
+    " FROM c LEFT JOIN d ON c.violation_code = d.code GROUP BY 1)"
+    " SELECT label, ticket_count, ticket_count / (SELECT sum(ticket_count) FROM s) AS share FROM s"
+)
+CODE_ALIASES_SQL = (
+    "SELECT c.violation_code, unnest(CASE WHEN len(k.aliases) > 0 THEN k.aliases ELSE [NULL] END) AS alias"
+    " FROM (SELECT DISTINCT violation_code FROM parking_tickets WHERE violation_code IS NOT NULL) c"
+    " LEFT JOIN code_labels k ON c.violation_code = k.code"
+)
+DEFINITION_CONFLICTS_SQL = (
+    f"WITH {FIRST_DEFINITION_CTE} SELECT f.code, CAST(count(*) AS BIGINT) AS record_count,"
+    " CAST(count(DISTINCT f.definition) AS BIGINT) AS distinct_definitions, any_value(d.definition) AS chosen_definition"
+    " FROM code_feed f JOIN d ON f.code = d.code GROUP BY f.code HAVING count(*) >= 2"
+)
+UNKNOWN_CODES_SQL = (
+    "SELECT violation_code, CAST(count(*) AS BIGINT) AS ticket_count FROM parking_tickets"
+    " WHERE violation_code IS NOT NULL AND violation_code NOT IN"
+    " (SELECT code FROM code_feed WHERE code IS NOT NULL) GROUP BY 1"
+)

@@ -130,3 +130,18 @@ def filter_combined(v: DataFrame, filters: Filters) -> DataFrame:
 
 def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
+
+
+# Reference SQL of the filter queries, run by the tests in DuckDB.
+_V = "SELECT issue_date, violation_code, latitude, longitude, boro, nta_name, city_council_district, community_district FROM parking_tickets"
+SCAN_VIOLATIONS_SQL = _V
+FILTER_GEOCODED_SQL = f"{_V} WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+FILTER_DATE_RANGE_SQL = f"{_V} WHERE issue_date BETWEEN DATE '2016-01-01' AND DATE '2018-12-31'"
+FILTER_YEAR_RANGE_SQL = f"{_V} WHERE issue_date BETWEEN DATE '2017-01-01' AND DATE '2019-12-31'"
+FILTER_CODES_SQL = f"{_V} WHERE violation_code IN ('4', '16', '17', '21', '33')"
+FILTER_BOROUGHS_SQL = f"{_V} WHERE boro IN ('M', 'Q', 'BX')"
+FILTER_COMBINED_SQL = (
+    f"{_V} WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+    " AND issue_date BETWEEN DATE '2016-01-01' AND DATE '2018-12-31'"
+    " AND violation_code IN ('4', '16', '17', '21', '33') AND boro IN ('M', 'Q', 'BX')"
+)

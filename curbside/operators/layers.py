@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.color import scale_color, scale_position
+from curbside.functions.color import scale_position, units_color_sql, with_scale_color
 from curbside.functions.text import display_text, tooltip
 from curbside.operators.locations import count_groups, key_order
 from curbside.operators.meters import meter_tooltip
-from curbside.schema import LOCATION_KEYS, METER_COLOR, POINT_TOOLTIP_FIELDS, SHOWN_KEYS
+from curbside.operators.meters import METER_POINTS_CTE
+from curbside.schema import (
+    COLOR_SCALE_UNITS,
+    FLAGSHIP_SQL,
+    GEOCODED_SQL,
+    KEYS_ORDER_SQL,
+    KEYS_SQL,
+    LOCATION_COUNTS_CTE,
+    LOCATION_KEYS,
+    METER_COLOR,
+    POINT_TOOLTIP_FIELDS,
+    SHOWN_KEYS,
+)
 
 
 def project_map_points(counts: DataFrame) -> DataFrame:
@@ -40,7 +52,8 @@ def count_position(counts: DataFrame) -> DataFrame:
 def count_color(counts: DataFrame) -> DataFrame:
     """Each count's colour on the green-white-red scale over the range of counts."""
     lo, hi = _extent(counts)
-    return counts.withColumn("color", scale_color(F.col("violation_count"), lo, hi))
+    ranged = counts.withColumn("_lo", lo).withColumn("_hi", hi)
+    return with_scale_color(ranged, F.col("violation_count"), F.col("_lo"), F.col("_hi")).drop("_lo", "_hi")
 
 
 def point_tooltip(points: DataFrame) -> DataFrame:
@@ -74,12 +87,8 @@ def yearly_map_frames(v: DataFrame) -> DataFrame:
         F.min("violation_count").alias("_lo"), F.max("violation_count").alias("_hi")
     )
     framed = counts.join(F.broadcast(extents), "issue_year")
-    return framed.select(
-        "issue_year",
-        *LOCATION_KEYS,
-        "violation_count",
-        scale_color(F.col("violation_count"), F.col("_lo"), F.col("_hi")).alias("color"),
-    )
+    colored = with_scale_color(framed, F.col("violation_count"), F.col("_lo"), F.col("_hi"))
+    return colored.select("issue_year", *LOCATION_KEYS, "violation_count", "color")
 
 
 def overlay_layers(points: DataFrame, meters: DataFrame | None, include_meters) -> DataFrame:
@@ -102,3 +111,47 @@ def map_layer(counts: DataFrame, meters: DataFrame | None, include_meters) -> Da
             "latitude", "longitude", "tooltip", F.lit(METER_COLOR).alias("color"), "page_id", "position"
         )
     return overlay_layers(tickets, meter_rows, include_meters)
+
+
+# Reference SQL of the map-layer queries, run by the tests in DuckDB.
+_SHOWN_SQL = ", ".join(SHOWN_KEYS)
+_UNITS = (
+    f"CASE WHEN hi = lo THEN {COLOR_SCALE_UNITS} ELSE (violation_count - lo) * {COLOR_SCALE_UNITS} END AS num,"
+    " CASE WHEN hi = lo THEN 2 ELSE hi - lo END AS den"
+)
+_EXTENT = "e AS (SELECT min(violation_count) AS lo, max(violation_count) AS hi FROM l)"
+_TOOLTIP_SQL = " || ".join(
+    f"'<b>{label}</b>: ' || coalesce(CAST({name} AS VARCHAR), '') || '<br>'" for label, name in POINT_TOOLTIP_FIELDS
+)
+PROJECT_MAP_POINTS_SQL = f"WITH {LOCATION_COUNTS_CTE} SELECT {_SHOWN_SQL}, violation_count FROM l"
+COUNT_EXTENT_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE} SELECT CAST(min(violation_count) AS BIGINT) AS min_count,"
+    " CAST(max(violation_count) AS BIGINT) AS max_count FROM l"
+)
+COUNT_POSITION_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE}, {_EXTENT} SELECT l.*, CASE WHEN hi = lo THEN 0.5"
+    " ELSE (violation_count - lo) / (hi - lo) END AS position FROM l, e"
+)
+COUNT_COLOR_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE}, {_EXTENT}, u AS (SELECT l.*, {_UNITS} FROM l, e)"
+    f" SELECT {KEYS_SQL}, violation_count, {units_color_sql('num', 'den')} AS color FROM u"
+)
+POINT_TOOLTIP_SQL = f"WITH {LOCATION_COUNTS_CTE} SELECT {_SHOWN_SQL}, violation_count, {_TOOLTIP_SQL} AS tooltip FROM l"
+COLORED_MAP_POINTS_SQL = (
+    f"WITH l AS (SELECT {KEYS_SQL}, CAST(count(*) AS BIGINT) AS violation_count FROM parking_tickets"
+    f" WHERE {FLAGSHIP_SQL} GROUP BY {KEYS_SQL}), {_EXTENT}, u AS (SELECT l.*, {_UNITS} FROM l, e)"
+    f" SELECT {_SHOWN_SQL}, violation_count, {units_color_sql('num', 'den')} AS color, {_TOOLTIP_SQL} AS tooltip"
+    f" FROM u ORDER BY violation_count, {KEYS_ORDER_SQL}"
+)
+YEARLY_MAP_FRAMES_SQL = (
+    f"WITH l AS (SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, {KEYS_SQL},"
+    f" CAST(count(*) AS BIGINT) AS violation_count FROM parking_tickets WHERE {GEOCODED_SQL}"
+    f" AND issue_date IS NOT NULL GROUP BY ALL), e AS (SELECT issue_year, min(violation_count) AS lo,"
+    f" max(violation_count) AS hi FROM l GROUP BY issue_year), u AS (SELECT l.*, {_UNITS} FROM l JOIN e USING (issue_year))"
+    f" SELECT issue_year, {KEYS_SQL}, violation_count, {units_color_sql('num', 'den')} AS color FROM u"
+)
+OVERLAY_LAYERS_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE}, {METER_POINTS_CTE}"
+    f" SELECT 'violations' AS layer, {_SHOWN_SQL}, violation_count FROM l UNION ALL"
+    " SELECT 'meters', latitude, longitude, NULL, NULL, NULL, NULL, NULL FROM mp"
+)

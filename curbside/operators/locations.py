@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.filters import Filters, filter_combined, filter_geocoded
-from curbside.schema import LOCATION_KEYS
+from curbside.schema import (
+    FLAGSHIP_SQL,
+    GEOCODED_SQL,
+    KEYS_ORDER_SQL,
+    KEYS_SQL,
+    LOCATION_COUNTS_CTE,
+    LOCATION_KEYS,
+)
 
 
 def key_order(keys: list[str] = LOCATION_KEYS) -> list[Column]:
@@ -94,3 +101,28 @@ def top_locations(v: DataFrame, n: int = 100) -> DataFrame:
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), "latitude", "longitude", "ticket_count"
     )
+
+
+# Reference SQL of the location queries, run by the tests in DuckDB.
+LOCATION_COUNTS_SQL = f"WITH {LOCATION_COUNTS_CTE} SELECT * FROM l"
+FLAGSHIP_LOCATION_COUNTS_SQL = (
+    f"SELECT {KEYS_SQL}, CAST(count(*) AS BIGINT) AS violation_count FROM parking_tickets"
+    f" WHERE {FLAGSHIP_SQL} GROUP BY {KEYS_SQL} ORDER BY violation_count, {KEYS_ORDER_SQL}"
+)
+TOTAL_RECORDS_SQL = f"SELECT CAST(count(*) AS BIGINT) AS total_records FROM parking_tickets WHERE {FLAGSHIP_SQL}"
+DRAW_ORDER_SQL = f"WITH {LOCATION_COUNTS_CTE} SELECT * FROM l ORDER BY violation_count, {KEYS_ORDER_SQL}"
+NUMBER_LOCATIONS_SQL = (
+    f"WITH {LOCATION_COUNTS_CTE} SELECT CAST(row_number() OVER (ORDER BY {KEYS_ORDER_SQL}) AS BIGINT)"
+    f" AS row_num, * FROM l"
+)
+LOCATION_COUNTS_BY_YEAR_SQL = (
+    f"SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, {KEYS_SQL},"
+    f" CAST(count(*) AS BIGINT) AS violation_count FROM parking_tickets WHERE {GEOCODED_SQL}"
+    f" GROUP BY ALL"
+)
+TOP_LOCATIONS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY ticket_count DESC, latitude, longitude) AS INTEGER) AS rank,"
+    " latitude, longitude, ticket_count FROM (SELECT latitude, longitude, CAST(count(*) AS BIGINT)"
+    f" AS ticket_count FROM parking_tickets WHERE {GEOCODED_SQL} GROUP BY ALL)"
+    " ORDER BY rank LIMIT 100"
+)

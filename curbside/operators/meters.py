@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.coords import is_coordinate_text, is_present, parse_coordinate
 from curbside.functions.text import two_decimals, tooltip
 from curbside.schema import METER_RECORD_CAP
-from curbside.sources.meters import explode_records, parse_pages
+from curbside.sources.meters import METER_RECORDS_CTE, explode_records, parse_pages
 
 
 def meters_limit(pages: DataFrame, n: int | None = METER_RECORD_CAP) -> DataFrame:
@@ -87,3 +87,43 @@ def meter_quarantine(pages: DataFrame) -> DataFrame:
     )
     records_out = bad_coordinates(explode_records(parsed)).withColumn("reason", F.lit("bad_coordinate"))
     return pages_out.unionByName(records_out)
+
+
+# Reference SQL of the meter queries, run by the tests in DuckDB.
+def _parse_sql(text: str) -> str:
+    trimmed = rf"regexp_replace({text}, '^\s+|\s+$', '', 'g')"
+    return (
+        rf"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+        f" THEN CAST({trimmed} AS DOUBLE) WHEN {trimmed} = 'NaN' THEN CAST('NaN' AS DOUBLE) END"
+    )
+
+
+def _bad_sql(text: str) -> str:
+    return f"({text} IS NOT NULL AND {_parse_sql(text)} IS NULL)"
+
+
+_CAST_CTE = f"mc AS (SELECT page_id, position, meter_number, {_parse_sql('lat')} AS latitude, {_parse_sql('long')} AS longitude FROM m)"
+_KEPT = "latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)"
+METERS_LIMIT_SQL = f"WITH {METER_RECORDS_CTE} SELECT * FROM m ORDER BY page_id, position LIMIT {METER_RECORD_CAP}"
+METERS_CAST_SQL = f"WITH {METER_RECORDS_CTE}, {_CAST_CTE} SELECT page_id, position, latitude, longitude FROM mc"
+METERS_DROP_MISSING_SQL = f"{METERS_CAST_SQL} WHERE {_KEPT}"
+METER_POINTS_CTE = (
+    f"{METER_RECORDS_CTE}, ml AS (SELECT * FROM m ORDER BY page_id, position LIMIT {METER_RECORD_CAP}),"
+    f" mp AS (SELECT page_id, position, meter_number, {_parse_sql('lat')} AS latitude,"
+    f" {_parse_sql('long')} AS longitude FROM ml WHERE {_parse_sql('lat')} IS NOT NULL"
+    f" AND {_parse_sql('long')} IS NOT NULL AND NOT isnan({_parse_sql('lat')}) AND NOT isnan({_parse_sql('long')}))"
+)
+METER_COUNT_SQL = f"WITH {METER_POINTS_CTE} SELECT CAST(count(*) AS BIGINT) AS meter_count FROM mp"
+METER_TOOLTIP_SQL = (
+    f"WITH {METER_POINTS_CTE} SELECT page_id, position, latitude, longitude,"
+    " printf('<b>Latitude</b>: %.2f<br><b>Longitude</b>: %.2f<br>', latitude, longitude) AS tooltip FROM mp"
+)
+LOAD_METER_LAYER_SQL = (
+    f"WITH {METER_POINTS_CTE} SELECT page_id, position, meter_number, latitude, longitude,"
+    " printf('<b>Latitude</b>: %.2f<br><b>Longitude</b>: %.2f<br>', latitude, longitude) AS tooltip FROM mp"
+)
+METER_QUARANTINE_SQL = (
+    f"WITH {METER_RECORDS_CTE} SELECT page_id, CAST(NULL AS INTEGER) AS position, 'bad_page' AS reason"
+    " FROM meter_pages WHERE NOT (json_valid(body) AND json_type(body) = 'ARRAY') UNION ALL"
+    f" SELECT page_id, position, 'bad_coordinate' FROM m WHERE {_bad_sql('lat')} OR {_bad_sql('long')}"
+)

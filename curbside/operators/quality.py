@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.dates import utc_date
-from curbside.schema import BOROUGH_NAMES, TICKET_COLUMNS
+from curbside.schema import BOROUGH_NAMES, GEOCODED_SQL, TICKET_COLUMNS
 
 
 def distinct_rows(tickets: DataFrame) -> DataFrame:
@@ -96,3 +96,39 @@ def borough_year_totals(tickets: DataFrame) -> DataFrame:
         .groupBy("boro", "issue_year")
         .agg(F.count(F.lit(1)).alias("ticket_count"), F.count(F.when(geocoded, True)).alias("geocoded_count"))
     )
+
+
+# Reference SQL of the quality reports, run by the tests in DuckDB.
+_ALL = ", ".join(TICKET_COLUMNS)
+_LOAD_DAY = "CAST(timezone('UTC', loaded_at) AS DATE)"
+_KNOWN = ", ".join(f"'{b}'" for b in BOROUGH_NAMES)
+DUPLICATE_SUMMONS_REPORT_SQL = (
+    "SELECT summons_number, CAST(count(*) AS BIGINT) AS row_count,"
+    f" CAST(count(DISTINCT ({_ALL})) AS BIGINT) AS distinct_versions, min(loaded_at) AS first_loaded_at,"
+    " max(loaded_at) AS last_loaded_at FROM parking_tickets GROUP BY summons_number HAVING count(*) >= 2"
+)
+LATEST_TICKET_VERSIONS_SQL = (
+    f"SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY summons_number ORDER BY loaded_at DESC,"
+    " violation_code ASC NULLS LAST) AS rn FROM parking_tickets) WHERE rn = 1"
+)
+TICKET_PROFILE_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS row_count,"
+    " CAST(count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS BIGINT) AS missing_coordinates,"
+    " CAST(count(*) FILTER (WHERE violation_code IS NULL) AS BIGINT) AS null_code,"
+    " CAST(count(*) FILTER (WHERE boro IS NULL) AS BIGINT) AS null_boro,"
+    f" CAST(count(*) FILTER (WHERE boro IS NOT NULL AND boro NOT IN ({_KNOWN})) AS BIGINT) AS unknown_boro,"
+    " CAST(count(*) FILTER (WHERE issue_date IS NULL) AS BIGINT) AS null_issue_date,"
+    f" CAST(count(*) FILTER (WHERE issue_date > {_LOAD_DAY}) AS BIGINT) AS issue_after_load,"
+    f" CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM parking_tickets)) AS BIGINT)"
+    " AS repeated_rows FROM parking_tickets"
+)
+LOAD_LAG_SUMMARY_SQL = (
+    "SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, CAST(count(*) AS BIGINT) AS row_count,"
+    f" CAST(count(*) FILTER (WHERE {_LOAD_DAY} - issue_date > 30) AS BIGINT) AS late_count,"
+    f" CAST(max({_LOAD_DAY} - issue_date) AS INTEGER) AS max_lag_days"
+    " FROM parking_tickets WHERE issue_date IS NOT NULL GROUP BY 1"
+)
+BOROUGH_YEAR_TOTALS_SQL = (
+    "SELECT boro, CAST(year(issue_date) AS INTEGER) AS issue_year, CAST(count(*) AS BIGINT) AS ticket_count,"
+    f" CAST(count(*) FILTER (WHERE {GEOCODED_SQL}) AS BIGINT) AS geocoded_count FROM parking_tickets GROUP BY 1, 2"
+)

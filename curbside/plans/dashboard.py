@@ -17,7 +17,8 @@ from curbside.operators.filters import Filters
 from curbside.operators.layers import map_layer
 from curbside.operators.locations import location_counts, total_from_counts
 from curbside.operators.meters import meter_points
-from curbside.schema import SHOWN_KEYS
+from curbside.operators.meters import METER_POINTS_CTE
+from curbside.schema import FIRST_DEFINITION_CTE, FLAGSHIP_SQL, KEYS_SQL, SHOWN_KEYS
 
 RESULTS = ["map_points", "shares", "total", "code_options", "borough_options"]
 
@@ -63,3 +64,19 @@ def write_dashboard(
         outputs[name].write.mode("errorifexists").parquet(path)
         sizes.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(sizes, "result string, row_count long")
+
+
+# Reference SQL of the written row counts for the flagship request with
+# meters on, run by the tests in DuckDB.
+DASHBOARD_REQUEST_SQL = (
+    f"WITH l AS (SELECT {KEYS_SQL}, count(*) AS violation_count FROM parking_tickets WHERE {FLAGSHIP_SQL}"
+    f" GROUP BY {KEYS_SQL}), {METER_POINTS_CTE}, {FIRST_DEFINITION_CTE},"
+    " labels AS (SELECT DISTINCT coalesce(d.definition, 'Description for code ' || l.violation_code"
+    " || ' not available.') AS label FROM l LEFT JOIN d ON l.violation_code = d.code"
+    " WHERE l.violation_code IS NOT NULL)"
+    " SELECT 'map_points' AS result, CAST((SELECT count(*) FROM l) + (SELECT count(*) FROM mp) AS BIGINT)"
+    " AS row_count UNION ALL SELECT 'shares', CAST((SELECT count(*) FROM labels) AS BIGINT)"
+    " UNION ALL SELECT 'total', CAST(1 AS BIGINT)"
+    " UNION ALL SELECT 'code_options', CAST((SELECT count(DISTINCT violation_code) FROM parking_tickets) AS BIGINT)"
+    " UNION ALL SELECT 'borough_options', CAST((SELECT count(DISTINCT boro) FROM parking_tickets) AS BIGINT)"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.quality import latest_ticket_versions
-from curbside.schema import TICKET_COLUMNS, TICKET_SCHEMA
+from curbside.schema import FLAGSHIP_SQL, TICKET_COLUMNS, TICKET_SCHEMA
 from curbside.sources import store
 
 # CSV settings that let any text round-trip: RFC 4180 quote doubling, no
@@ -43,3 +43,7 @@ def write_current_tickets(tickets: DataFrame, store_root: str, buckets: int | No
     current = latest_ticket_versions(tickets)
     current = current.repartition(buckets, "summons_number") if buckets else current.repartition("summons_number")
     return store.publish(current.sortWithinPartitions("summons_number"), store_root)
+
+
+# Reference SQL of the flagship export, run by the tests in DuckDB.
+EXPORT_FILTERED_TICKETS_SQL = f"SELECT {', '.join(TICKET_COLUMNS)} FROM parking_tickets WHERE {FLAGSHIP_SQL}"

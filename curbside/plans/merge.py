@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.dates import utc_date
 from curbside.operators.filters import filter_geocoded
-from curbside.schema import LOCATION_KEYS
+from curbside.schema import GEOCODED_SQL, KEYS_SQL, LOCATION_KEYS
 
 BATCH = "batch_day"
 
@@ -95,3 +95,10 @@ def merge_location_counts(spark: SparkSession, batches: DataFrame, root: str) ->
         BATCH, F.lit(snapshot).alias("snapshot"), F.lit(committed_ns).alias("committed_ns")
     ).coalesce(1).write.mode("append").parquet(f"{root}/_ledger")
     return snapshot
+
+
+# Reference SQL of the table after every batch is merged, run by the tests in DuckDB.
+MERGED_LOCATION_COUNTS_SQL = (
+    f"SELECT {KEYS_SQL}, CAST(count(*) AS BIGINT) AS violation_count, max(loaded_at) AS last_loaded_at"
+    f" FROM parking_tickets WHERE {GEOCODED_SQL} GROUP BY {KEYS_SQL}"
+)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbside.operators.filters import filter_geocoded
 from curbside.operators.locations import count_groups
 from curbside.schema import LOCATION_KEYS
-from curbside.sources.requests import parse_requests, request_filters
+from curbside.sources.requests import PARSED_REQUESTS_CTE, parse_requests, request_filters
 
 
 def _request_keys(requests: DataFrame) -> DataFrame:
@@ -65,3 +65,24 @@ def dashboard_batch(v: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(F.col("valid"), F.coalesce(F.col("_total"), F.lit(0))).cast("long").alias("total_records"),
         F.when(F.col("valid"), F.coalesce(F.col("_groups"), F.lit(0))).cast("long").alias("location_groups"),
     )
+
+
+# Reference SQL of the request batches, run by the tests in DuckDB. It pairs
+# each request with each ticket, which is fine for a small reference run.
+_REQUEST_GROUPS = (
+    f"rg AS (SELECT pr.request_id, {', '.join('t.' + k for k in LOCATION_KEYS)}, CAST(count(*) AS BIGINT)"
+    " AS violation_count FROM pr JOIN parking_tickets t ON pr.valid"
+    f" AND t.latitude IS NOT NULL AND t.longitude IS NOT NULL"
+    " AND (len(pr.violation_codes) = 0 OR coalesce(list_contains(pr.violation_codes, t.violation_code), false))"
+    " AND (len(pr.boroughs) = 0 OR coalesce(list_contains(pr.boroughs, t.boro), false))"
+    " AND (NOT pr.date_filter OR t.issue_date BETWEEN pr.sd AND pr.ed)"
+    f" GROUP BY pr.request_id, {', '.join('t.' + k for k in LOCATION_KEYS)})"
+)
+REQUEST_LOCATION_COUNTS_SQL = f"WITH {PARSED_REQUESTS_CTE}, {_REQUEST_GROUPS} SELECT * FROM rg"
+DASHBOARD_BATCH_SQL = (
+    f"WITH {PARSED_REQUESTS_CTE}, {_REQUEST_GROUPS}, agg AS (SELECT request_id, sum(violation_count) AS t,"
+    " count(*) AS g FROM rg GROUP BY request_id) SELECT pr.request_id,"
+    " CAST(CASE WHEN pr.valid THEN coalesce(agg.t, 0) END AS BIGINT) AS total_records,"
+    " CAST(CASE WHEN pr.valid THEN coalesce(agg.g, 0) END AS BIGINT) AS location_groups"
+    " FROM pr LEFT JOIN agg USING (request_id)"
+)

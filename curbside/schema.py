@@ -152,3 +152,21 @@ OPTION_LABEL_FALLBACK = "Description not available."
 
 # The dashboard's record cap on the meter layer.
 METER_RECORD_CAP = 50_000
+
+# SQL fragments shared by the reference queries that tests run in DuckDB.
+KEYS_SQL = ", ".join(LOCATION_KEYS)
+KEYS_ORDER_SQL = ", ".join(f"{k} ASC NULLS FIRST" for k in LOCATION_KEYS)
+GEOCODED_SQL = "latitude IS NOT NULL AND longitude IS NOT NULL"
+FLAGSHIP_SQL = (
+    f"{GEOCODED_SQL} AND issue_date BETWEEN DATE '2016-01-01' AND DATE '2018-12-31'"
+    " AND violation_code IN ('4', '16', '17', '21', '33') AND boro IN ('M', 'Q', 'BX')"
+)
+LOCATION_COUNTS_CTE = (
+    f"l AS (SELECT {KEYS_SQL}, CAST(count(*) AS BIGINT) AS violation_count"
+    f" FROM parking_tickets WHERE {GEOCODED_SQL} GROUP BY {KEYS_SQL})"
+)
+FIRST_DEFINITION_CTE = (
+    "d AS (SELECT code, definition, source_order FROM (SELECT *, row_number() OVER"
+    " (PARTITION BY code ORDER BY source_order) AS rn FROM code_feed WHERE code IS NOT NULL) WHERE rn = 1)"
+)
+VIOLATIONS_SQL = "SELECT " + ", ".join(VIOLATION_COLUMNS) + " FROM parking_tickets"

@@ -47,3 +47,13 @@ def scan_meters(pages: DataFrame) -> DataFrame:
 def bad_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not a valid JSON array, to be quarantined."""
     return parse_pages(pages).where(~F.col("valid")).select("page_id")
+
+
+# Reference SQL of the page decoding, run by the tests in DuckDB.
+METER_RECORDS_CTE = (
+    "mj AS (SELECT page_id, json_transform(body, '[{\"meter_number\": \"VARCHAR\", \"lat\": \"VARCHAR\","
+    " \"long\": \"VARCHAR\"}]') AS recs FROM meter_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY'),"
+    " mr AS (SELECT page_id, CAST(generate_subscripts(recs, 1) AS INTEGER) AS position, unnest(recs) AS rec FROM mj),"
+    " m AS (SELECT page_id, position, rec.meter_number AS meter_number, rec.lat AS lat, rec.long AS long FROM mr)"
+)
+SCAN_METERS_SQL = f"WITH {METER_RECORDS_CTE} SELECT * FROM m"

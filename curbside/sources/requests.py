@@ -38,3 +38,24 @@ def request_filters(requests: DataFrame) -> DataFrame:
     return parsed.join(requests.select("request_id", "violation_codes", "boroughs"), "request_id").select(
         "request_id", "date_filter", "start_day", "end_day", "violation_codes", "boroughs"
     )
+
+
+# Reference SQL of request parsing, run by the tests in DuckDB.
+_GIVEN = "start_date IS NOT NULL AND start_date <> '' AND end_date IS NOT NULL AND end_date <> ''"
+
+
+def _day_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END"
+
+
+PARSED_REQUESTS_CTE = (
+    f"pr0 AS (SELECT *, ({_GIVEN}) AS date_filter, CASE WHEN {_GIVEN} THEN {_day_sql('start_date')} END AS sd,"
+    f" CASE WHEN {_GIVEN} THEN {_day_sql('end_date')} END AS ed FROM dashboard_requests),"
+    " pr AS (SELECT *, (NOT date_filter OR (sd IS NOT NULL AND ed IS NOT NULL)) AS valid FROM pr0)"
+)
+PARSE_REQUESTS_SQL = (
+    f"WITH {PARSED_REQUESTS_CTE} SELECT request_id, date_filter, CASE WHEN valid THEN sd END AS start_day,"
+    " CASE WHEN valid THEN ed END AS end_day, CAST(len(violation_codes) AS INTEGER) AS code_count,"
+    " CAST(len(boroughs) AS INTEGER) AS borough_count, coalesce(fetch_api_data = 'true', false) AS include_meters,"
+    " valid FROM pr"
+)

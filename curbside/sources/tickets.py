@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.schema import TICKET_SCHEMA, VIOLATION_COLUMNS
+from curbside.schema import GEOCODED_SQL, TICKET_SCHEMA, VIOLATION_COLUMNS
 from curbside.sources import store
 from curbside.sources.tables import read_checked
 
@@ -38,3 +38,10 @@ def ingest_tickets(tickets: DataFrame, store_root: str) -> str:
 def read_ticket_store(spark: SparkSession, store_root: str) -> DataFrame:
     """The current version of a store written by :func:`ingest_tickets`."""
     return store.read_current(spark, store_root)
+
+
+# Reference SQL of the per-year counts an ingest writes, run by the tests in DuckDB.
+INGEST_TICKETS_SQL = (
+    "SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, CAST(count(*) AS BIGINT) AS row_count,"
+    f" CAST(count(*) FILTER (WHERE {GEOCODED_SQL}) AS BIGINT) AS geocoded_count FROM parking_tickets GROUP BY 1"
+)
