@@ -34,16 +34,21 @@ def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
     """One current row per ticket number: the most recently loaded version.
 
     Among versions loaded at the same moment the smallest code in byte order
-    wins, null codes last. The choice is one ``min_by`` aggregation whose
-    ordering key encodes those rules, so it combines partially per task.
+    wins, null codes last; any remaining tie goes to the smallest row, column
+    by column, so reruns pick the same version. The choice is one ``min``
+    over a struct whose leading fields encode those rules, so it combines
+    partially per task and a number with very many rows never lands whole in
+    one task.
     """
-    rank = F.struct(
+    others = [c for c in TICKET_COLUMNS if c not in ("summons_number", "loaded_at", "violation_code")]
+    choice = F.struct(
         (-F.unix_micros("loaded_at")).alias("newest_first"),
         F.col("violation_code").isNull().alias("null_code_last"),
-        F.col("violation_code").alias("code"),
+        F.col("violation_code").alias("violation_code"),
+        *[F.col(c) for c in others],
+        F.col("loaded_at"),
     )
-    row = F.struct(*[F.col(c) for c in TICKET_COLUMNS if c != "summons_number"])
-    latest = tickets.groupBy("summons_number").agg(F.min_by(row, rank).alias("_row"))
+    latest = tickets.groupBy("summons_number").agg(F.min(choice).alias("_row"))
     return latest.select("summons_number", *[F.col(f"_row.{c}").alias(c) for c in TICKET_COLUMNS[1:]])
 
 
@@ -107,9 +112,12 @@ DUPLICATE_SUMMONS_REPORT_SQL = (
     f" CAST(count(DISTINCT ({_ALL})) AS BIGINT) AS distinct_versions, min(loaded_at) AS first_loaded_at,"
     " max(loaded_at) AS last_loaded_at FROM parking_tickets GROUP BY summons_number HAVING count(*) >= 2"
 )
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in TICKET_COLUMNS if c not in ("summons_number", "loaded_at", "violation_code")
+)
 LATEST_TICKET_VERSIONS_SQL = (
     f"SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY summons_number ORDER BY loaded_at DESC,"
-    " violation_code ASC NULLS LAST) AS rn FROM parking_tickets) WHERE rn = 1"
+    f" violation_code ASC NULLS LAST, {_TIE_BREAK}) AS rn FROM parking_tickets) WHERE rn = 1"
 )
 TICKET_PROFILE_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS row_count,"
