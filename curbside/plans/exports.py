@@ -29,9 +29,16 @@ def export_csv(tickets: DataFrame, out_dir: str) -> None:
     tickets.select(*TICKET_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(out_dir)
 
 
+# Nulls are written as empty unquoted fields and empty text as a quoted "".
+# When reading, a null marker that never occurs in text keeps the two apart:
+# an unquoted empty field reads as the marker, which becomes null, while a
+# quoted empty field stays empty text.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_exported_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read an exported CSV folder back with the ticket schema."""
-    return spark.read.schema(TICKET_SCHEMA).options(**CSV_OPTIONS).csv(out_dir)
+    return spark.read.schema(TICKET_SCHEMA).options(**CSV_READ_OPTIONS).csv(out_dir)
 
 
 def write_current_tickets(tickets: DataFrame, store_root: str, buckets: int | None = None) -> str:
