@@ -37,22 +37,28 @@ def count_extent(counts: DataFrame) -> DataFrame:
     )
 
 
-def _extent(counts: DataFrame):
-    """The extent as a scalar subquery: computed once, then used as a constant."""
-    both = counts.agg(F.struct(F.min("violation_count").alias("lo"), F.max("violation_count").alias("hi"))).scalar()
-    return both.getField("lo"), both.getField("hi")
+def _with_extent(counts: DataFrame) -> DataFrame:
+    """Add ``_lo`` and ``_hi``, the least and greatest count over all rows.
+
+    The extent is one scalar subquery, computed once and used as a constant,
+    not a join; its input shuffle is the same as the counts' own, so Spark
+    reuses it instead of aggregating the tickets twice.
+    """
+    extent = counts.agg(F.struct(F.min("violation_count").alias("lo"), F.max("violation_count").alias("hi")))
+    staged = counts.withColumn("_extent", extent.scalar())
+    return staged.withColumn("_lo", F.col("_extent.lo")).withColumn("_hi", F.col("_extent.hi")).drop("_extent")
 
 
 def count_position(counts: DataFrame) -> DataFrame:
     """Each count scaled to [0, 1] over the range of counts; 0.5 when all are equal."""
-    lo, hi = _extent(counts)
-    return counts.withColumn("position", scale_position(F.col("violation_count"), lo, hi))
+    ranged = _with_extent(counts)
+    position = scale_position(F.col("violation_count"), F.col("_lo"), F.col("_hi"))
+    return ranged.withColumn("position", position).drop("_lo", "_hi")
 
 
 def count_color(counts: DataFrame) -> DataFrame:
     """Each count's colour on the green-white-red scale over the range of counts."""
-    lo, hi = _extent(counts)
-    ranged = counts.withColumn("_lo", lo).withColumn("_hi", hi)
+    ranged = _with_extent(counts)
     return with_scale_color(ranged, F.col("violation_count"), F.col("_lo"), F.col("_hi")).drop("_lo", "_hi")
 
 

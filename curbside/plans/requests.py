@@ -1,55 +1,77 @@
 """Answering many logged dashboard requests in one pass over the tickets.
 
 Rather than one scan per request, tickets are first pre-aggregated to one row
-per issue day and location group. Requests are expanded to one row per
-selected code, or one "any code" row when the list is empty; each ticket row
-is offered under its own code and under "any code", so every request finds
-its rows through an equi-join on that key. Borough and date conditions are
-checked on the joined rows. The request side holds one row per request and
-code, and Spark broadcasts it when its measured size allows.
+per issue day and location group, which stays bounded by the date span and
+the site pool however many tickets arrive. Requests are expanded to one row
+per selected (code, borough) pair, using an "any" marker for an empty list;
+each ticket row is offered under its own code and borough and under the
+markers, so every request finds exactly its rows through an equi-join on
+those keys. Only the date range is checked on the joined rows. The request
+side holds one row per request, code and borough; it is broadcast when its
+counted size allows and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.filters import filter_geocoded
+from curbside.operators.joins import broadcast_if_small
 from curbside.operators.locations import count_groups
 from curbside.schema import LOCATION_KEYS
 from curbside.sources.requests import PARSED_REQUESTS_CTE, parse_requests, request_filters
 
 
+def _choices(values: Column) -> Column:
+    """Distinct selected values as (any, value) pairs; an empty list means any value."""
+    distinct = F.array_distinct(values)
+    anything = F.array(F.struct(F.lit(True).alias("any"), F.lit("").alias("value")))
+    chosen = F.transform(distinct, lambda v: F.struct(F.lit(False).alias("any"), v.alias("value")))
+    return F.when(F.size(distinct) == F.lit(0), anything).otherwise(chosen)
+
+
 def _request_keys(requests: DataFrame) -> DataFrame:
     filters = request_filters(requests)
-    codes = F.array_distinct("violation_codes")
-    any_code = F.size(codes) == F.lit(0)
-    return filters.select(
+    codes = filters.select("*", F.explode(_choices(F.col("violation_codes"))).alias("_c"))
+    pairs = codes.select("*", F.explode(_choices(F.col("boroughs"))).alias("_b"))
+    return pairs.select(
         "request_id",
         "date_filter",
         "start_day",
         "end_day",
-        "boroughs",
-        any_code.alias("_any_code"),
-        F.explode(F.when(any_code, F.array(F.lit(""))).otherwise(codes)).alias("_code"),
+        F.col("_c.any").alias("_any_code"),
+        F.col("_c.value").alias("_code"),
+        F.col("_b.any").alias("_any_boro"),
+        F.col("_b.value").alias("_boro"),
     )
 
 
 def _ticket_keys(v: DataFrame) -> DataFrame:
     daily = count_groups(filter_geocoded(v), ["issue_date", *LOCATION_KEYS], "_rows")
     variants = F.array(
-        F.struct(F.lit(False).alias("_any_code"), F.col("violation_code").alias("_code")),
-        F.struct(F.lit(True).alias("_any_code"), F.lit("").alias("_code")),
+        *[
+            F.struct(
+                F.lit(any_code).alias("_any_code"),
+                (F.lit("") if any_code else F.col("violation_code")).alias("_code"),
+                F.lit(any_boro).alias("_any_boro"),
+                (F.lit("") if any_boro else F.col("boro")).alias("_boro"),
+            )
+            for any_code in (False, True)
+            for any_boro in (False, True)
+        ]
     )
     return daily.select("*", F.inline(variants))
 
 
 def request_location_counts(v: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request, its location groups and ticket counts."""
-    matched = _ticket_keys(v).join(_request_keys(requests), ["_any_code", "_code"])
-    boro_ok = (F.size("boroughs") == F.lit(0)) | F.coalesce(F.array_contains("boroughs", F.col("boro")), F.lit(False))
+    keys = ["_any_code", "_code", "_any_boro", "_boro"]
+    # The ticket side must stream through the join in many tasks, so the
+    # request side is the one broadcast, after checking its size.
+    matched = _ticket_keys(v).join(broadcast_if_small(_request_keys(requests)), keys)
     date_ok = ~F.col("date_filter") | F.col("issue_date").between(F.col("start_day"), F.col("end_day"))
-    kept = matched.where(boro_ok & F.coalesce(date_ok, F.lit(False)))
+    kept = matched.where(F.coalesce(date_ok, F.lit(False)))
     return kept.groupBy("request_id", *LOCATION_KEYS).agg(F.sum("_rows").cast("long").alias("violation_count"))
 
 
