@@ -65,22 +65,33 @@ def number_locations(counts: DataFrame, band_scale: int = 1000) -> DataFrame:
     """Add ``row_num``, the 1-based position in latitude, longitude, ... key order.
 
     A single global window would pull every group into one task. Instead the
-    groups are cut into bands of ``floor(latitude * band_scale)``, which follow
-    the sort order: each band is numbered in its own task, and a running sum of
-    band sizes (one row per band) gives each band its offset. A location of
-    many groups stays within one band, so ``band_scale`` bounds the work per
-    task by the groups of one latitude strip.
+    groups are cut into latitude bands, ``floor(latitude * band_scale)``,
+    which follow the sort order: each band is numbered in its own task, and a
+    running sum of band sizes gives each band its offset. Latitudes outside
+    [-90, 90] (typos) go to one band below or above, and NaN to the last, so
+    the order is kept and there are at most ``180 * band_scale + 3`` bands:
+    the offsets table has a fixed bound and is broadcast. A location of many
+    groups stays within one band, so ``band_scale`` bounds the work per task
+    by the groups of one latitude strip.
     """
     lat = F.col("latitude")
-    band = F.when(F.isnan(lat), F.lit(None).cast("long")).otherwise(F.floor(lat * F.lit(band_scale)))
-    # NaN sorts after every number; give it the last band.
-    band = F.coalesce(band, F.lit(2**62)).alias("_band")
+    lowest, highest = -90 * band_scale - 1, 90 * band_scale + 1
+    band = (
+        F.when(F.isnan(lat), F.lit(highest + 1))
+        .when(lat < F.lit(-90.0), F.lit(lowest))
+        .when(lat > F.lit(90.0), F.lit(highest))
+        .otherwise(F.floor(lat * F.lit(band_scale)))
+        .cast("long")
+    )
+    # Latitude is never null here; saying so keeps Spark from inferring a
+    # null filter on one branch only, so both branches share one shuffle.
+    band = F.coalesce(band, F.lit(highest + 1).cast("long"))
     banded = counts.withColumn("_band", band)
     sizes = banded.groupBy("_band").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_band", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_band").orderBy(*key_order())
-    numbered = banded.withColumn("_within", F.row_number().over(within)).join(offsets, "_band")
+    numbered = banded.withColumn("_within", F.row_number().over(within)).join(F.broadcast(offsets), "_band")
     return numbered.select(
         (F.col("_offset") + F.col("_within")).cast("long").alias("row_num"),
         *LOCATION_KEYS,

@@ -9,6 +9,8 @@ filter and are computed from the whole ticket table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +60,16 @@ def write_dashboard(
         "code_options": code_options(violations),
         "borough_options": borough_option_labels(violations),
     }
-    sizes = []
-    for name in RESULTS:
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out}/{name}"
         outputs[name].write.mode("errorifexists").parquet(path)
-        sizes.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # The five results are independent jobs; running them side by side keeps
+    # the cluster busy while each one's last tasks finish.
+    with ThreadPoolExecutor(max_workers=len(RESULTS)) as pool:
+        sizes = list(pool.map(write, RESULTS))
     return spark.createDataFrame(sizes, "result string, row_count long")
 
 

@@ -41,16 +41,13 @@ def read_exported_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(TICKET_SCHEMA).options(**CSV_READ_OPTIONS).csv(out_dir)
 
 
-def write_current_tickets(tickets: DataFrame, store_root: str, buckets: int | None = None) -> str:
-    """Write the one-row-per-ticket-number table, hash-partitioned and sorted by number.
+def write_current_tickets(tickets: DataFrame, store_root: str) -> str:
+    """Write the one-row-per-ticket-number table, sorted by number within each file.
 
-    Each file holds a disjoint range of hashed numbers, sorted, so a lookup of
-    one number reads row groups whose statistics match.
+    The choice of the current version already hash-partitions the rows by
+    ticket number, so each file holds a disjoint set of numbers without a
+    second shuffle, and a lookup of one number reads only row groups whose
+    statistics match.
     """
     current = latest_ticket_versions(tickets)
-    current = current.repartition(buckets, "summons_number") if buckets else current.repartition("summons_number")
     return store.publish(current.sortWithinPartitions("summons_number"), store_root)
-
-
-# Reference SQL of the flagship export, run by the tests in DuckDB.
-EXPORT_FILTERED_TICKETS_SQL = f"SELECT {', '.join(TICKET_COLUMNS)} FROM parking_tickets WHERE {FLAGSHIP_SQL}"
