@@ -13,15 +13,18 @@ def shortest_decimal(value: Column) -> Column:
     """The shortest plain decimal that reads back as ``value``, at least one fraction digit.
 
     ``40.74217`` prints as ``40.74217`` and ``0.0`` as ``0.0``; no exponent is
-    used. Candidates with 1, 2, ... fraction digits are tried in order and the
-    first that reads back equal wins, so the search stops early for
-    coordinates. Values too small for the search fall back to Spark's text.
+    used. For magnitudes in [0.001, 10^7) Spark's own text of a double is
+    already that shortest plain form, which covers every coordinate. Other
+    values try 1, 2, ... fraction digits in order and keep the first that
+    reads back equal; values too small for the search fall back to Spark's text.
     """
+    size = F.abs(value)
+    plain = (size >= F.lit(1e-3)) & (size < F.lit(1e7))
     candidates = []
     for digits in range(1, _MAX_FRACTION_DIGITS + 1):
         text = F.format_string(f"%.{digits}f", value)
         candidates.append(F.when(text.cast("double") == value, text))
-    return F.coalesce(*candidates, value.cast("string"))
+    return F.when(plain, value.cast("string")).otherwise(F.coalesce(*candidates, value.cast("string")))
 
 
 def two_decimals(value: Column) -> Column:
