@@ -30,9 +30,15 @@ def ingest_tickets(tickets: DataFrame, store_root: str) -> str:
     Each run writes a new version of the store and then makes it current, so a
     rerun replaces the previous contents instead of appending to them. Readers
     that filter on ``issue_year`` read only the matching partitions.
+
+    Rows are grouped by year before writing so each task writes few year
+    folders, but through a rebalance rather than a plain repartition: a plain
+    hash on the year would send a whole year, possibly a third of all rows,
+    to one task, while a rebalance lets adaptive execution split each year
+    into tasks of the advisory size.
     """
-    year_partitioned = with_issue_year(tickets).repartition("issue_year")
-    return store.publish(year_partitioned, store_root, partition_by=["issue_year"])
+    year_grouped = with_issue_year(tickets).hint("rebalance", "issue_year")
+    return store.publish(year_grouped, store_root, partition_by=["issue_year"])
 
 
 def read_ticket_store(spark: SparkSession, store_root: str) -> DataFrame:
