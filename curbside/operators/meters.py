@@ -18,7 +18,7 @@ def meters_limit(pages: DataFrame, n: int | None = METER_RECORD_CAP) -> DataFram
     records lie within the first ``n`` non-empty pages. Only those pages (one
     small row each) are ranked; a running sum over them gives how many records
     each may contribute, and only their bodies are exploded. The work on the
-    driver side of the plan is bounded by ``n``, not by the number of pages.
+    ranking step is bounded by ``n``, not by the number of pages.
     ``n=None`` lifts the cap.
     """
     parsed = parse_pages(pages)

@@ -13,7 +13,7 @@ class SchemaMismatch(ValueError):
 
 
 def _same_type(found: T.DataType, declared: T.DataType) -> bool:
-    # Nullability is not part of the contract: every column may be null.
+    # Nullability is not part of the declaration: every column may be null.
     if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
         return _same_type(found.elementType, declared.elementType)
     if isinstance(declared, T.StructType) and isinstance(found, T.StructType):
