@@ -21,35 +21,38 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "curbside", **conf: str) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+    """Create or reuse a session; settings passed here win, the recommended ones fill gaps."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **conf}
-    for key, value in settings.items():
+    for key, value in {"spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    apply_recommended(spark)
     return spark
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set each recommended setting the session leaves unset."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name a folder every executor can reach. A
-    local session without it gets a fresh temporary folder, which is then
-    recorded in the session so later jobs reuse it.
+    local session without it gets a fresh temporary folder, registered as the
+    context's checkpoint folder so later jobs reuse it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="curbside-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curbside-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -8,12 +8,10 @@ from curbside.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="curbside-tests-")
     session = build_session(
         "local[4]",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": checkpoint,
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },
