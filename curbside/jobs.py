@@ -107,7 +107,10 @@ def total_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return locations.number_locations(_location_counts(spark, tables_dir))
+    """Numbered location groups. The counts feed both the band sizes and the
+    numbering, so they are computed once and checkpointed to the shared folder."""
+    session.checkpoint_root(spark)
+    return locations.number_locations(_location_counts(spark, tables_dir).checkpoint())
 
 
 def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:

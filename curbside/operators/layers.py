@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.color import scale_position, units_color_sql, with_scale_color
 from curbside.functions.text import display_text, tooltip
 from curbside.operators.locations import count_groups, key_order
-from curbside.operators.meters import meter_tooltip
-from curbside.operators.meters import METER_POINTS_CTE
+from curbside.operators.meters import METER_POINTS_CTE, meter_tooltip
 from curbside.schema import (
     COLOR_SCALE_UNITS,
     FLAGSHIP_SQL,
