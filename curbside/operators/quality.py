@@ -17,17 +17,25 @@ def distinct_rows(tickets: DataFrame) -> DataFrame:
 def duplicate_summons_report(tickets: DataFrame) -> DataFrame:
     """Ticket numbers on two or more rows: how many rows, distinct versions, load span.
 
-    Exact repeats are first collapsed with their multiplicity, then rolled up
-    per number; both steps aggregate partially before their shuffle, so a
-    number with very many rows never lands whole in one task.
+    Rows per number and the load span come from one hash aggregation that
+    combines partially per task. Only numbers seen at least twice can have
+    several versions, so only their rows are compared in full: they are
+    picked with a semi-join (Spark broadcasts the repeated numbers when they
+    are few) and their exact repeats collapsed before counting versions.
     """
-    per_number = distinct_rows(tickets).groupBy("summons_number").agg(
-        F.sum("_copies").cast("long").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_versions"),
+    per_number = tickets.groupBy("summons_number").agg(
+        F.count(F.lit(1)).alias("row_count"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return per_number.where(F.col("row_count") >= 2)
+    repeated = per_number.where(F.col("row_count") >= 2)
+    candidates = tickets.join(repeated.select("summons_number"), "summons_number", "left_semi")
+    versions = distinct_rows(candidates).groupBy("summons_number").agg(
+        F.count(F.lit(1)).alias("distinct_versions")
+    )
+    return repeated.join(versions, "summons_number").select(
+        "summons_number", "row_count", "distinct_versions", "first_loaded_at", "last_loaded_at"
+    )
 
 
 def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
