@@ -59,8 +59,16 @@ def scan_code_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per meter record of every page that is a JSON array; text unchanged."""
-    return meter_source.scan_meters(_pages(spark, tables_dir))
+    """One row per meter record of every page that is a JSON array; text unchanged.
+
+    Pages that are not JSON arrays give no records; their page ids are written
+    to a quarantine folder for follow-up.
+    """
+    pages = _pages(spark, tables_dir)
+    meter_source.bad_pages(pages).write.mode("errorifexists").parquet(
+        f"{session.work_dir(spark, 'meter_scan')}/quarantine"
+    )
+    return meter_source.scan_meters(pages)
 
 
 # --- filters -------------------------------------------------------------

@@ -21,12 +21,15 @@ def load_meter_layer(
 
     Pages that are not JSON arrays and records with unparseable coordinates
     go to ``out_dir/quarantine``; unparseable coordinates are kept out of the
-    layer, never fatal. The layer goes to ``out_dir/layer``.
+    layer, never fatal. The layer goes to ``out_dir/layer`` and its meter
+    count to ``out_dir/summary``.
     """
     out = out_dir.rstrip("/")
     meter_quarantine(pages).write.mode("errorifexists").parquet(f"{out}/quarantine")
     layer = meter_tooltip(meter_points(pages, n)).select(*LAYER_COLUMNS)
     layer.write.mode("errorifexists").parquet(f"{out}/layer")
     written = spark.read.parquet(f"{out}/layer")
-    log.info("meter layer: %d meters kept", written.count())
+    kept = written.count()
+    spark.createDataFrame([(kept,)], "meter_count long").write.mode("errorifexists").parquet(f"{out}/summary")
+    log.info("meter layer: %d meters kept", kept)
     return written

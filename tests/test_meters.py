@@ -83,3 +83,13 @@ def test_empty_inputs_give_typed_results(spark):
     assert meters.meter_count(meters.meter_points(pages)).first()[0] == 0
     assert meters.meter_points(pages).count() == 0
     assert dict(meters.meter_points(pages).dtypes)["latitude"] == "double"
+
+
+def test_layer_job_writes_quarantine_layer_and_count(spark, scratch):
+    from curbside.plans.meter_layer import load_meter_layer
+
+    pages = _pages(spark, [json.dumps([{"meter_number": "a", "lat": "40.5", "long": "-73.9"}]), "[{"])
+    layer = load_meter_layer(spark, pages, f"{scratch}/meters")
+    assert layer.count() == 1
+    assert spark.read.parquet(f"{scratch}/meters/summary").first()["meter_count"] == 1
+    assert [r.page_id for r in spark.read.parquet(f"{scratch}/meters/quarantine").collect()] == [2]
