@@ -23,3 +23,17 @@ def parse_iso_day(text: Column) -> Column:
 def given(text: Column) -> Column:
     """A request parameter that is present: neither null nor empty text."""
     return text.isNotNull() & (text != F.lit(""))
+
+
+def clock_hour(text: Column) -> Column:
+    """Hour of day 0-23 from ``HHMM`` plus ``A``/``P`` text; null when malformed.
+
+    ``0130P`` is 13 and ``1200A`` is 0; hours above 12 or minutes above 59 are
+    malformed.
+    """
+    well_formed = text.rlike(r"^[0-9]{4}[AP]$")
+    hour = F.substring(text, 1, 2).cast("int")
+    minute = F.substring(text, 3, 2).cast("int")
+    afternoon = F.substring(text, 5, 1) == F.lit("P")
+    valid = well_formed & (hour <= F.lit(12)) & (minute <= F.lit(59))
+    return F.when(valid, F.pmod(hour, F.lit(12)) + F.when(afternoon, F.lit(12)).otherwise(F.lit(0)))

@@ -129,6 +129,11 @@ def location_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.location_counts_by_year(_violations(spark, tables_dir))
 
 
+def hourly_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per hour of day, for the dashboard's time-of-day view."""
+    return locations.hourly_ticket_counts(_tickets(spark, tables_dir))
+
+
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.top_locations(_violations(spark, tables_dir), 100)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.functions.dates import clock_hour
 from curbside.operators.filters import Filters, filter_combined, filter_geocoded
 from curbside.schema import (
     FLAGSHIP_SQL,
@@ -45,6 +46,20 @@ def location_counts_by_year(v: DataFrame) -> DataFrame:
     return count_groups(with_year, ["issue_year", *LOCATION_KEYS])
 
 
+def hourly_ticket_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per hour of day of the violation time, with and without coordinates.
+
+    Times that are missing or malformed form one group with a null hour, so
+    the counts still add up to every ticket.
+    """
+    geocoded = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return (
+        tickets.withColumn("issue_hour", clock_hour(F.col("violation_time")).cast("int"))
+        .groupBy("issue_hour")
+        .agg(F.count(F.lit(1)).alias("ticket_count"), F.count(F.when(geocoded, True)).alias("geocoded_count"))
+    )
+
+
 def total_records(v: DataFrame, filters: Filters | None = None) -> DataFrame:
     """One row: tickets that pass the filter, coordinates required; 0 when none."""
     kept = filter_geocoded(v) if filters is None else filter_combined(v, filters)
@@ -137,3 +152,11 @@ TOP_LOCATIONS_SQL = (
     f" AS ticket_count FROM parking_tickets WHERE {GEOCODED_SQL} GROUP BY ALL)"
     " ORDER BY rank LIMIT 100"
 )
+HOURLY_TICKET_COUNTS_SQL = (
+    "SELECT CAST(CASE WHEN regexp_full_match(violation_time, '[0-9]{4}[AP]')"
+    " AND CAST(substr(violation_time, 1, 2) AS INTEGER) <= 12 AND CAST(substr(violation_time, 3, 2) AS INTEGER) <= 59"
+    " THEN CAST(substr(violation_time, 1, 2) AS INTEGER) % 12"
+    " + CASE WHEN substr(violation_time, 5, 1) = 'P' THEN 12 ELSE 0 END END AS INTEGER) AS issue_hour,"
+    " CAST(count(*) AS BIGINT) AS ticket_count,"
+    f" CAST(count(*) FILTER (WHERE {GEOCODED_SQL}) AS BIGINT) AS geocoded_count FROM parking_tickets GROUP BY 1"
+)

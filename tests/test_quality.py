@@ -62,3 +62,23 @@ def test_borough_year_totals(spark):
     rows = [ticket(1), ticket(2, lat=None), ticket(3, boro=None, issue=None)]
     got = {(r.boro, r.issue_year): (r.ticket_count, r.geocoded_count) for r in quality.borough_year_totals(frame(spark, rows)).collect()}
     assert got == {("M", 2020): (2, 1), (None, None): (1, 1)}
+
+
+def test_clock_hours(spark):
+    from pyspark.sql import functions as F
+
+    from curbside.functions.dates import clock_hour
+
+    cases = {"0000A": 0, "1200A": 0, "0130P": 13, "1159P": 23, "1200P": 12, "1530P": None, "0161A": None,
+             "12.3P": None, "9999": None, "0000": None, None: None}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.h for r in df.select("t", clock_hour(F.col("t")).alias("h")).collect()}
+    assert got == cases
+
+
+def test_hourly_counts_add_up(spark, tables):
+    from curbside import jobs
+
+    rows = jobs.hourly_ticket_counts(spark, tables).collect()
+    assert sum(r.ticket_count for r in rows) == jobs.scan_violations(spark, tables).count()
+    assert {r.issue_hour for r in rows} - {None} <= set(range(24))
