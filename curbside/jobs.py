@@ -251,6 +251,12 @@ def overlay_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.select("layer", *SHOWN_KEYS, "violation_count")
 
 
+def meter_ticket_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and meters per 0.01-degree cell, over every parsed meter (no display cap)."""
+    records = meters.meters_cast(meter_source.scan_meters(_pages(spark, tables_dir)))
+    return layers.meter_ticket_cells(_violations(spark, tables_dir), meters.meters_drop_missing(records))
+
+
 # --- meters --------------------------------------------------------------
 
 

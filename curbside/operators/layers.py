@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.color import scale_position, units_color_sql, with_scale_color
 from curbside.functions.text import display_text, tooltip
 from curbside.operators.locations import count_groups, key_order
-from curbside.operators.meters import METER_POINTS_CTE, meter_tooltip
+from curbside.operators.meters import METER_CELLS_CTE, METER_POINTS_CTE, meter_tooltip
 from curbside.schema import (
     COLOR_SCALE_UNITS,
     FLAGSHIP_SQL,
@@ -160,3 +160,42 @@ OVERLAY_LAYERS_SQL = (
     f" SELECT 'violations' AS layer, {_SHOWN_SQL}, violation_count FROM l UNION ALL"
     " SELECT 'meters', latitude, longitude, NULL, NULL, NULL, NULL, NULL FROM mp"
 )
+
+
+def _cell(df: DataFrame, cells_per_degree: int) -> DataFrame:
+    return df.select(
+        F.floor(F.col("latitude") * F.lit(cells_per_degree)).alias("cell_y"),
+        F.floor(F.col("longitude") * F.lit(cells_per_degree)).alias("cell_x"),
+    )
+
+
+def meter_ticket_cells(v: DataFrame, meters: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Geocoded tickets and meters per grid cell of ``1 / cells_per_degree`` degrees.
+
+    Both sides are counted per cell first (aggregations that combine per
+    task), and only the per-cell counts are joined, on the cell key: cells
+    with tickets and no meters show where tickets cluster away from meters.
+    ``south`` and ``west`` are the cell's lower edges.
+    """
+    tickets = _cell(v.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), cells_per_degree)
+    ticket_cells = tickets.groupBy("cell_y", "cell_x").agg(F.count(F.lit(1)).alias("ticket_count"))
+    meter_cells = _cell(meters, cells_per_degree).groupBy("cell_y", "cell_x").agg(
+        F.count(F.lit(1)).alias("meter_count")
+    )
+    joined = ticket_cells.join(meter_cells, ["cell_y", "cell_x"], "full_outer")
+    return joined.select(
+        (F.col("cell_y") / F.lit(cells_per_degree)).alias("south"),
+        (F.col("cell_x") / F.lit(cells_per_degree)).alias("west"),
+        F.coalesce("ticket_count", F.lit(0)).alias("ticket_count"),
+        F.coalesce("meter_count", F.lit(0)).alias("meter_count"),
+    )
+
+
+METER_TICKET_CELLS_SQL = (
+    f"WITH {METER_CELLS_CTE}, t AS (SELECT floor(latitude * 100) AS cy, floor(longitude * 100) AS cx,"
+    f" count(*) AS n FROM parking_tickets WHERE {GEOCODED_SQL} GROUP BY 1, 2),"
+    " mcell AS (SELECT floor(latitude * 100) AS cy, floor(longitude * 100) AS cx, count(*) AS n FROM mp GROUP BY 1, 2)"
+    " SELECT coalesce(t.cy, mcell.cy) / 100 AS south, coalesce(t.cx, mcell.cx) / 100 AS west,"
+    " CAST(coalesce(t.n, 0) AS BIGINT) AS ticket_count, CAST(coalesce(mcell.n, 0) AS BIGINT) AS meter_count"
+    " FROM t FULL OUTER JOIN mcell ON t.cy = mcell.cy AND t.cx = mcell.cx"
+)

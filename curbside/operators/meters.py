@@ -127,3 +127,5 @@ METER_QUARANTINE_SQL = (
     " FROM meter_pages WHERE NOT (json_valid(body) AND json_type(body) = 'ARRAY') UNION ALL"
     f" SELECT page_id, position, 'bad_coordinate' FROM m WHERE {_bad_sql('lat')} OR {_bad_sql('long')}"
 )
+# Every parsed meter with both coordinates, without the display cap.
+METER_CELLS_CTE = f"{METER_RECORDS_CTE}, {_CAST_CTE}, mp AS (SELECT * FROM mc WHERE {_KEPT})"

@@ -93,3 +93,21 @@ def test_yearly_frames_scale_within_each_year(spark):
     assert set(by_year) == {2014, 2015, 2016, 2017}
     assert {r.color for r in by_year[2015]} == {"#B40A1F"}  # one group of two tickets
     assert all(set(LOCATION_KEYS) <= set(r.asDict()) for r in frames)
+
+
+def test_meter_ticket_cells_against_brute_force(spark):
+    import collections
+    import math
+
+    from curbside.operators.meters import meter_points
+
+    v = golden.violations(spark)
+    meters = meter_points(golden.meter_pages(spark)).select("latitude", "longitude")
+    got = {(r.south, r.west): (r.ticket_count, r.meter_count) for r in layers.meter_ticket_cells(v, meters).collect()}
+    cells = collections.defaultdict(lambda: [0, 0])
+    for row in golden.VIOLATION_ROWS:
+        if row[2] is not None and row[3] is not None:
+            cells[(math.floor(row[2] * 100), math.floor(row[3] * 100))][0] += 1
+    for r in meters.collect():
+        cells[(math.floor(r.latitude * 100), math.floor(r.longitude * 100))][1] += 1
+    assert got == {(y / 100, x / 100): tuple(n) for (y, x), n in cells.items()}
