@@ -33,8 +33,11 @@ def tables(data_root):
 
 @pytest.fixture(scope="session")
 def odd_tables(data_root):
-    """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return f"{data_root}/odd"
+    """A small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
 
 
 @pytest.fixture()
