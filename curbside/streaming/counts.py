@@ -7,10 +7,14 @@ without losing or re-counting rows. No watermark is set, so late tickets
 (issued long before they load) count like any other.
 
 Each micro-batch emits the groups it changed with their new running counts
-(update mode), appended to an output folder together with the batch id.
-Counts only grow, so the current value of a group is the largest one stored;
-if a batch is written twice after a failure, its rows repeat the same values
-and the result does not change.
+(update mode), written to the output folder under ``batch_id=<n>``. Counts
+only grow, so the current value of a group is the largest one stored; if a
+batch is written twice after a failure, its rows repeat the same values and
+the result does not change.
+
+For a long-running stream, :func:`compact_location_counts` publishes the
+current counts as a snapshot; readers then combine the latest snapshot with
+only the batch folders written after it, which partition pruning skips to.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.filters import Filters, filter_combined, filter_geocoded
 from curbside.schema import LOCATION_KEYS, TICKET_SCHEMA
+from curbside.sources import store
 
 
 def ticket_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,7 +40,7 @@ def ticket_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def _append_batches(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_dir)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(out_dir)
 
     return write
 
@@ -61,10 +66,34 @@ def start_location_counts(
     return _run(counts, out_dir, checkpoint_dir, available_now, "location_counts")
 
 
-def read_location_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current running counts: the largest count stored for each group."""
-    stored = spark.read.parquet(out_dir)
-    return stored.groupBy(*LOCATION_KEYS).agg(F.max("violation_count").cast("long").alias("violation_count"))
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LOCATION_KEYS).agg(F.max("violation_count").cast("long").alias("violation_count"))
+
+
+def read_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """Current running counts: the largest count stored for each group.
+
+    With a ``snapshot_root`` written by :func:`compact_location_counts`, only
+    batches after the newest snapshot are read besides the snapshot itself.
+    """
+    batches = spark.read.parquet(out_dir)
+    if snapshot_root is None:
+        return _latest_counts(batches)
+    try:
+        snapshot = store.read_current(spark, snapshot_root)
+    except (AnalysisException, FileNotFoundError):
+        return _latest_counts(batches)
+    through = snapshot.agg(F.max("through_batch")).scalar()
+    later = batches.where(F.col("batch_id") > through).select(*LOCATION_KEYS, "violation_count")
+    return _latest_counts(snapshot.select(*LOCATION_KEYS, "violation_count").unionByName(later))
+
+
+def compact_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str) -> str:
+    """Publish the current counts, and the last batch they include, as a new snapshot."""
+    batches = spark.read.parquet(out_dir)
+    through = batches.agg(F.max("batch_id")).first()[0]
+    current = read_location_counts(spark, out_dir, snapshot_root).withColumn("through_batch", F.lit(through))
+    return store.publish(current, snapshot_root)
 
 
 def start_total_records(
