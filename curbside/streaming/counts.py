@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbside.operators.filters import Filters, filter_combined, filter_geocoded
 from curbside.schema import LOCATION_KEYS, TICKET_SCHEMA
@@ -29,11 +30,12 @@ from curbside.sources import store
 
 
 def ticket_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Tickets arriving as Parquet files under ``landing_dir``, oldest files first."""
+    """Tickets arriving as Parquet files anywhere under ``landing_dir``, oldest files first."""
     return (
         spark.readStream.schema(TICKET_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
@@ -76,7 +78,12 @@ def read_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str |
     With a ``snapshot_root`` written by :func:`compact_location_counts`, only
     batches after the newest snapshot are read besides the snapshot itself.
     """
-    batches = spark.read.parquet(out_dir)
+    try:
+        batches = spark.read.parquet(out_dir)
+    except AnalysisException:
+        # Nothing has been written yet.
+        empty = T.StructType([TICKET_SCHEMA[k] for k in LOCATION_KEYS] + [T.StructField("violation_count", T.LongType())])
+        return spark.createDataFrame([], empty)
     if snapshot_root is None:
         return _latest_counts(batches)
     try:
