@@ -32,8 +32,9 @@ def meters_limit(pages: DataFrame, n: int | None = METER_RECORD_CAP) -> DataFram
         .where(F.col("_before") < F.lit(n))
         .select("page_id", (F.lit(n) - F.col("_before")).alias("_take"))
     )
-    # The quota has at most n rows, so it is always safe to broadcast.
-    chosen = parsed.join(F.broadcast(quota), "page_id")
+    # The quota has at most n rows, so it is always safe to broadcast. Pages
+    # are joined to it before parsing, so only the chosen bodies parse again.
+    chosen = parse_pages(pages.join(F.broadcast(quota), "page_id"))
     records = explode_records(chosen, keep=["_take"])
     return records.where(F.col("position") <= F.col("_take")).drop("_take")
 
