@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from curbside.operators import categories, locations
 from curbside.schema import CODE_LABELS_SCHEMA

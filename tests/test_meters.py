@@ -2,7 +2,6 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from curbside.operators import meters
 from curbside.schema import METER_PAGES_SCHEMA
