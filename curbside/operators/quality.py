@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.dates import utc_date
+from curbside.operators.joins import BROADCAST_ROW_LIMIT
 from curbside.schema import BOROUGH_NAMES, GEOCODED_SQL, TICKET_COLUMNS
 
 
@@ -14,14 +15,15 @@ def distinct_rows(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy(*TICKET_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def duplicate_summons_report(tickets: DataFrame) -> DataFrame:
+def duplicate_summons_report(tickets: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Ticket numbers on two or more rows: how many rows, distinct versions, load span.
 
-    Rows per number and the load span come from one hash aggregation that
-    combines partially per task. Only numbers seen at least twice can have
-    several versions, so only their rows are compared in full: they are
-    picked with a semi-join (Spark broadcasts the repeated numbers when they
-    are few) and their exact repeats collapsed before counting versions.
+    Only numbers seen at least twice can have several versions. When those
+    numbers are few (counted first), their rows are picked with a broadcast
+    semi-join and only they are compared in full. Otherwise every row is
+    collapsed with its exact repeats and rolled up per number; both steps
+    are hash aggregations that combine partially before their shuffle, so a
+    number with very many rows never lands whole in one task.
     """
     per_number = tickets.groupBy("summons_number").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -29,7 +31,18 @@ def duplicate_summons_report(tickets: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"),
     )
     repeated = per_number.where(F.col("row_count") >= 2)
-    candidates = tickets.join(repeated.select("summons_number"), "summons_number", "left_semi")
+    numbers = repeated.select("summons_number")
+    if numbers.limit(broadcast_limit + 1).count() > broadcast_limit:
+        rolled = distinct_rows(tickets).groupBy("summons_number").agg(
+            F.sum("_copies").cast("long").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_versions"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        return rolled.where(F.col("row_count") >= 2).select(
+            "summons_number", "row_count", "distinct_versions", "first_loaded_at", "last_loaded_at"
+        )
+    candidates = tickets.join(F.broadcast(numbers), "summons_number", "left_semi")
     versions = distinct_rows(candidates).groupBy("summons_number").agg(
         F.count(F.lit(1)).alias("distinct_versions")
     )
