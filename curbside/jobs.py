@@ -75,26 +75,32 @@ def scan_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_geocoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets with both coordinates."""
     return filters.filter_geocoded(_violations(spark, tables_dir))
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets issued 2016-01-01 through 2018-12-31 (the flagship dates), no coordinate filter."""
     return filters.filter_date_range(_violations(spark, tables_dir), FLAGSHIP.start_date, FLAGSHIP.end_date)
 
 
 def filter_year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets issued in the calendar years 2017 through 2019."""
     return filters.filter_year_range(_violations(spark, tables_dir), 2017, 2019)
 
 
 def filter_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets with one of the flagship codes 4, 16, 17, 21 or 33, byte for byte."""
     return filters.filter_codes(_violations(spark, tables_dir), FLAGSHIP.codes)
 
 
 def filter_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets in the flagship boroughs M, Q or BX, byte for byte."""
     return filters.filter_boroughs(_violations(spark, tables_dir), FLAGSHIP.boroughs)
 
 
 def filter_combined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship request's whole filter, coordinates included."""
     return filters.filter_combined(_violations(spark, tables_dir), FLAGSHIP)
 
 
@@ -107,10 +113,12 @@ def flagship_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geocoded tickets per location group over the whole table."""
     return _location_counts(spark, tables_dir)
 
 
 def total_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship request's total."""
     return locations.total_records(_violations(spark, tables_dir), FLAGSHIP)
 
 
@@ -122,6 +130,7 @@ def number_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All location groups, busiest last."""
     return locations.draw_order(_location_counts(spark, tables_dir))
 
 
@@ -135,6 +144,7 @@ def hourly_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 busiest exact locations."""
     return locations.top_locations(_violations(spark, tables_dir), 100)
 
 
@@ -190,6 +200,7 @@ def describe_code_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pie slices over the unfiltered location groups."""
     return categories.code_shares(_location_counts(spark, tables_dir), _feed(spark, tables_dir))
 
 
@@ -261,10 +272,12 @@ def meter_ticket_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meters_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50,000 meter records in page order, before cleaning."""
     return meters.meters_limit(_pages(spark, tables_dir)).select("page_id", "position", "meter_number", "lat", "long")
 
 
 def meters_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every meter record with parsed coordinates; malformed text reads as null."""
     records = meter_source.scan_meters(_pages(spark, tables_dir))
     return meters.meters_cast(records, strict=False).select("page_id", "position", "latitude", "longitude")
 
@@ -275,6 +288,7 @@ def meters_drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters left on the map after the cap and cleaning."""
     return meters.meter_count(meters.meter_points(_pages(spark, tables_dir)))
 
 
@@ -322,15 +336,18 @@ def borough_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged request's effective filter and validity."""
     return parse_request_filters(read_table(spark, tables_dir, "dashboard_requests"))
 
 
 def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and number of map locations for every logged request, in one pass."""
     logged = read_table(spark, tables_dir, "dashboard_requests")
     return requests.dashboard_batch(_violations(spark, tables_dir), logged)
 
 
 def request_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map location counts for every valid logged request."""
     logged = read_table(spark, tables_dir, "dashboard_requests")
     return requests.request_location_counts(_violations(spark, tables_dir), logged)
 
