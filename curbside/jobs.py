@@ -138,6 +138,11 @@ def location_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.location_counts_by_year(_violations(spark, tables_dir))
 
 
+def location_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location group's tickets per issue year beside the year before."""
+    return locations.location_year_change(_violations(spark, tables_dir))
+
+
 def hourly_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per hour of day, for the dashboard's time-of-day view."""
     return locations.hourly_ticket_counts(_tickets(spark, tables_dir))

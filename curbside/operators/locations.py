@@ -46,6 +46,36 @@ def location_counts_by_year(v: DataFrame) -> DataFrame:
     return count_groups(with_year, ["issue_year", *LOCATION_KEYS])
 
 
+def location_year_change(v: DataFrame) -> DataFrame:
+    """Each location group's tickets in an issue year beside the previous calendar year.
+
+    ``previous_count`` is 0 when the group had no tickets the year before, and
+    ``change`` is the difference. The yearly counts are joined to themselves
+    shifted by one year on the seven keys (null-safe, so a null neighbourhood
+    matches itself); each side holds one row per group and year, so the join
+    never pairs up tickets.
+    """
+    yearly = location_counts_by_year(v).where(F.col("issue_year").isNotNull())
+    earlier = yearly.select(
+        (F.col("issue_year") + F.lit(1)).alias("_year"),
+        *[F.col(k).alias(f"_{k}") for k in LOCATION_KEYS],
+        F.col("violation_count").alias("_previous"),
+    )
+    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LOCATION_KEYS]
+    condition = (F.col("issue_year") == F.col("_year"))
+    for part in same_group:
+        condition = condition & part
+    joined = yearly.join(earlier, condition, "left")
+    previous = F.coalesce(F.col("_previous"), F.lit(0)).cast("long")
+    return joined.select(
+        "issue_year",
+        *LOCATION_KEYS,
+        "violation_count",
+        previous.alias("previous_count"),
+        (F.col("violation_count") - previous).alias("change"),
+    )
+
+
 def hourly_ticket_counts(tickets: DataFrame) -> DataFrame:
     """Tickets per hour of day of the violation time, with and without coordinates.
 
@@ -160,3 +190,13 @@ HOURLY_TICKET_COUNTS_SQL = (
     " CAST(count(*) AS BIGINT) AS ticket_count,"
     f" CAST(count(*) FILTER (WHERE {GEOCODED_SQL}) AS BIGINT) AS geocoded_count FROM parking_tickets GROUP BY 1"
 )
+LOCATION_YEAR_CHANGE_SQL = (
+    f"WITH y AS (SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, {KEYS_SQL},"
+    f" CAST(count(*) AS BIGINT) AS violation_count FROM parking_tickets WHERE {GEOCODED_SQL}"
+    " AND issue_date IS NOT NULL GROUP BY ALL)"
+    f" SELECT a.issue_year, {', '.join('a.' + k for k in LOCATION_KEYS)}, a.violation_count,"
+    " CAST(coalesce(b.violation_count, 0) AS BIGINT) AS previous_count,"
+    " CAST(a.violation_count - coalesce(b.violation_count, 0) AS BIGINT) AS change"
+    " FROM y a LEFT JOIN y b ON a.issue_year = b.issue_year + 1 AND "
+    + " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in LOCATION_KEYS)
+)

@@ -1,3 +1,5 @@
+import collections
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -126,3 +128,22 @@ def test_top_locations_against_brute_force(spark, tables):
     got = locations.top_locations(v, 100).orderBy("rank").collect()
     assert [(r.latitude, r.longitude, r.ticket_count) for r in got] == [(a, b, c) for (a, b), c in expected]
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
+
+
+def test_year_change_against_brute_force(spark):
+    v = golden.violations(spark)
+    yearly = collections.Counter(
+        (r[0].year, *r[1:]) for r in golden.VIOLATION_ROWS if r[0] is not None and r[2] is not None and r[3] is not None
+    )
+    got = {
+        (r.issue_year, r.violation_code, r.latitude, r.longitude, r.boro, r.nta_name, r.city_council_district,
+         r.community_district): (r.violation_count, r.previous_count, r.change)
+        for r in locations.location_year_change(v).collect()
+    }
+    expected = {}
+    for key, n in yearly.items():
+        previous = yearly.get((key[0] - 1, *key[1:]), 0)
+        expected[key] = (n, previous, n - previous)
+    assert got == expected
+    # The Alpha group has two tickets in 2015 and one code-21 ticket in 2016.
+    assert got[(2016, "21", 40.70, -73.90, "Q", "Alpha", 30, 405)] == (1, 2, -1)
