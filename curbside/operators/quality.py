@@ -51,16 +51,7 @@ def duplicate_summons_report(tickets: DataFrame, broadcast_limit: int = BROADCAS
     )
 
 
-def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
-    """One current row per ticket number: the most recently loaded version.
-
-    Among versions loaded at the same moment the smallest code in byte order
-    wins, null codes last; any remaining tie goes to the smallest row, column
-    by column, so reruns pick the same version. The choice is one ``min``
-    over a struct whose leading fields encode those rules, so it combines
-    partially per task and a number with very many rows never lands whole in
-    one task.
-    """
+def _choose_latest(tickets: DataFrame) -> DataFrame:
     others = [c for c in TICKET_COLUMNS if c not in ("summons_number", "loaded_at", "violation_code")]
     choice = F.struct(
         (-F.unix_micros("loaded_at")).alias("newest_first"),
@@ -73,6 +64,32 @@ def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
     return latest.select("summons_number", *[F.col(f"_row.{c}").alias(c) for c in TICKET_COLUMNS[1:]])
 
 
+def latest_ticket_versions(tickets: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One current row per ticket number: the most recently loaded version.
+
+    Among versions loaded at the same moment the smallest code in byte order
+    wins, null codes last; any remaining tie goes to the smallest row, column
+    by column, so reruns pick the same version. The choice is a ``min`` over
+    a struct whose leading fields encode those rules: an aggregation that
+    combines partially per task, so a number with very many rows never lands
+    whole in one task.
+
+    A number seen once is its own current version. When the repeated numbers
+    are few (counted first), rows of the other numbers pass straight through
+    a broadcast anti-join, with no shuffle, and only the repeated numbers are
+    aggregated; otherwise every row goes through the aggregation.
+    """
+    repeated = (
+        tickets.groupBy("summons_number").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2)
+    ).select("summons_number")
+    if repeated.limit(broadcast_limit + 1).count() > broadcast_limit:
+        return _choose_latest(tickets)
+    numbers = F.broadcast(repeated)
+    single = tickets.join(numbers, "summons_number", "left_anti").select(*TICKET_COLUMNS)
+    chosen = _choose_latest(tickets.join(numbers, "summons_number", "left_semi"))
+    return single.unionByName(chosen)
+
+
 def ticket_profile(tickets: DataFrame) -> DataFrame:
     """One row counting the table's dirt: missing coordinates, null or unknown values,
     issue dates after load, repeated rows.
