@@ -135,6 +135,7 @@ def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geocoded tickets per issue year and location group."""
     return locations.location_counts_by_year(_violations(spark, tables_dir))
 
 
@@ -154,10 +155,12 @@ def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_location_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of location groups (HyperLogLog, within 5%)."""
     return stats.approx_location_groups(_violations(spark, tables_dir))
 
 
 def count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles 0.5, 0.9 and 0.99 of location counts."""
     return stats.count_quantiles(_location_counts(spark, tables_dir))
 
 
@@ -165,42 +168,52 @@ def count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct codes of the whole table, null included."""
     return categories.distinct_codes(_violations(spark, tables_dir))
 
 
 def distinct_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct borough values of the whole table, null included."""
     return categories.distinct_boroughs(_violations(spark, tables_dir))
 
 
 def code_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted non-null codes of the whole table, numbered."""
     return categories.code_options(_violations(spark, tables_dir))
 
 
 def borough_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted non-null borough values of the whole table."""
     return categories.borough_options(_violations(spark, tables_dir))
 
 
 def borough_option_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted borough options with their full names."""
     return categories.borough_option_labels(_violations(spark, tables_dir))
 
 
 def decode_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough value with its full name; unknown values pass through."""
     return categories.decode_boroughs(categories.distinct_boroughs(_violations(spark, tables_dir)))
 
 
 def first_definition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first feed record of each code."""
     return categories.first_definition(_feed(spark, tables_dir))
 
 
 def code_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location groups per non-null code: the pie weights."""
     return categories.code_group_counts(_location_counts(spark, tables_dir))
 
 
 def describe_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each code's location groups with its label."""
     return categories.describe_code_counts(_location_counts(spark, tables_dir), _feed(spark, tables_dir))
 
 
 def describe_code_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each code in the filter panel with its label."""
     return categories.describe_code_options(_violations(spark, tables_dir), _feed(spark, tables_dir))
 
 
@@ -210,19 +223,23 @@ def code_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_ticket_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label shares weighted by geocoded tickets."""
     return categories.code_ticket_shares(_violations(spark, tables_dir), _feed(spark, tables_dir))
 
 
 def code_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alias labels of each code in the filter panel, one row per label."""
     labels = read_table(spark, tables_dir, "code_labels")
     return categories.code_aliases(_violations(spark, tables_dir), labels)
 
 
 def definition_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes with several feed records and the definition in use."""
     return categories.definition_conflicts(_feed(spark, tables_dir))
 
 
 def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket codes with no feed record, with ticket counts."""
     return categories.unknown_codes(_violations(spark, tables_dir), _feed(spark, tables_dir))
 
 
@@ -230,22 +247,27 @@ def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven columns a map point shows, one row per location group."""
     return layers.project_map_points(_location_counts(spark, tables_dir))
 
 
 def count_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least and greatest location count."""
     return layers.count_extent(_location_counts(spark, tables_dir))
 
 
 def count_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every location group with its position in [0, 1] on the scale."""
     return layers.count_position(_location_counts(spark, tables_dir))
 
 
 def count_color(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every location group with its colour on the scale."""
     return layers.count_color(_location_counts(spark, tables_dir))
 
 
 def point_tooltip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every map point with its hover text."""
     return layers.point_tooltip(layers.project_map_points(_location_counts(spark, tables_dir)))
 
 
@@ -256,6 +278,7 @@ def colored_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_map_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One coloured map frame per issue year."""
     return layers.yearly_map_frames(_violations(spark, tables_dir))
 
 
@@ -288,6 +311,7 @@ def meters_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meters_drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every meter record with both coordinates present and not NaN."""
     records = meters.meters_cast(meter_source.scan_meters(_pages(spark, tables_dir)))
     return meters.meters_drop_missing(records).select("page_id", "position", "latitude", "longitude")
 
@@ -298,15 +322,18 @@ def meter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_tooltip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map meters with two-decimal hover text."""
     points = meters.meter_tooltip(meters.meter_points(_pages(spark, tables_dir)))
     return points.select("page_id", "position", "latitude", "longitude", "tooltip")
 
 
 def meter_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad meter pages and records with unparseable coordinates."""
     return meters.meter_quarantine(_pages(spark, tables_dir))
 
 
 def load_meter_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine bad meter input and write the capped, cleaned meter layer."""
     out = session.work_dir(spark, "meter_layer")
     return meter_layer.load_meter_layer(spark, _pages(spark, tables_dir), out)
 
@@ -315,6 +342,7 @@ def load_meter_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_summons_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket numbers on several rows: rows, versions, load span."""
     return quality.duplicate_summons_report(_tickets(spark, tables_dir))
 
 
@@ -326,14 +354,17 @@ def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row counting missing, unknown, late-issued and repeated rows."""
     return quality.ticket_profile(_tickets(spark, tables_dir))
 
 
 def load_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue year: rows, rows loaded over 30 days late, worst lag."""
     return quality.load_lag_summary(_tickets(spark, tables_dir))
 
 
 def borough_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per borough value and issue year, with and without coordinates."""
     return quality.borough_year_totals(_tickets(spark, tables_dir))
 
 
