@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.dates import utc_date
-from curbside.operators.joins import BROADCAST_ROW_LIMIT
 from curbside.schema import BOROUGH_NAMES, GEOCODED_SQL, TICKET_COLUMNS
 
 
@@ -15,43 +14,33 @@ def distinct_rows(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy(*TICKET_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def duplicate_summons_report(tickets: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def duplicate_summons_report(tickets: DataFrame) -> DataFrame:
     """Ticket numbers on two or more rows: how many rows, distinct versions, load span.
 
-    Only numbers seen at least twice can have several versions. When those
-    numbers are few (counted first), their rows are picked with a broadcast
-    semi-join and only they are compared in full. Otherwise every row is
-    collapsed with its exact repeats and rolled up per number; both steps
-    are hash aggregations that combine partially before their shuffle, so a
-    number with very many rows never lands whole in one task.
+    Exact repeats are first collapsed with their multiplicity, then rolled up
+    per number; both steps are hash aggregations that combine partially
+    before their shuffle, so a number with very many rows never lands whole
+    in one task, and the whole table is shuffled once.
     """
-    per_number = tickets.groupBy("summons_number").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    rolled = distinct_rows(tickets).groupBy("summons_number").agg(
+        F.sum("_copies").cast("long").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    repeated = per_number.where(F.col("row_count") >= 2)
-    numbers = repeated.select("summons_number")
-    if numbers.limit(broadcast_limit + 1).count() > broadcast_limit:
-        rolled = distinct_rows(tickets).groupBy("summons_number").agg(
-            F.sum("_copies").cast("long").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_versions"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        return rolled.where(F.col("row_count") >= 2).select(
-            "summons_number", "row_count", "distinct_versions", "first_loaded_at", "last_loaded_at"
-        )
-    candidates = tickets.join(F.broadcast(numbers), "summons_number", "left_semi")
-    versions = distinct_rows(candidates).groupBy("summons_number").agg(
-        F.count(F.lit(1)).alias("distinct_versions")
-    )
-    return repeated.join(versions, "summons_number").select(
-        "summons_number", "row_count", "distinct_versions", "first_loaded_at", "last_loaded_at"
-    )
+    return rolled.where(F.col("row_count") >= 2)
 
 
-def _choose_latest(tickets: DataFrame) -> DataFrame:
+def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
+    """One current row per ticket number: the most recently loaded version.
+
+    Among versions loaded at the same moment the smallest code in byte order
+    wins, null codes last; any remaining tie goes to the smallest row, column
+    by column, so reruns pick the same version. The choice is a ``min`` over
+    a struct whose leading fields encode those rules: one aggregation that
+    combines partially per task, so a number with very many rows never lands
+    whole in one task.
+    """
     others = [c for c in TICKET_COLUMNS if c not in ("summons_number", "loaded_at", "violation_code")]
     choice = F.struct(
         (-F.unix_micros("loaded_at")).alias("newest_first"),
@@ -64,32 +53,6 @@ def _choose_latest(tickets: DataFrame) -> DataFrame:
     return latest.select("summons_number", *[F.col(f"_row.{c}").alias(c) for c in TICKET_COLUMNS[1:]])
 
 
-def latest_ticket_versions(tickets: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """One current row per ticket number: the most recently loaded version.
-
-    Among versions loaded at the same moment the smallest code in byte order
-    wins, null codes last; any remaining tie goes to the smallest row, column
-    by column, so reruns pick the same version. The choice is a ``min`` over
-    a struct whose leading fields encode those rules: an aggregation that
-    combines partially per task, so a number with very many rows never lands
-    whole in one task.
-
-    A number seen once is its own current version. When the repeated numbers
-    are few (counted first), rows of the other numbers pass straight through
-    a broadcast anti-join, with no shuffle, and only the repeated numbers are
-    aggregated; otherwise every row goes through the aggregation.
-    """
-    repeated = (
-        tickets.groupBy("summons_number").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2)
-    ).select("summons_number")
-    if repeated.limit(broadcast_limit + 1).count() > broadcast_limit:
-        return _choose_latest(tickets)
-    numbers = F.broadcast(repeated)
-    single = tickets.join(numbers, "summons_number", "left_anti").select(*TICKET_COLUMNS)
-    chosen = _choose_latest(tickets.join(numbers, "summons_number", "left_semi"))
-    return single.unionByName(chosen)
-
-
 def ticket_profile(tickets: DataFrame) -> DataFrame:
     """One row counting the table's dirt: missing coordinates, null or unknown values,
     issue dates after load, repeated rows.

@@ -42,15 +42,14 @@ def read_exported_csv(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_current_tickets(tickets: DataFrame, store_root: str) -> str:
-    """Write the one-row-per-ticket-number table, clustered by ticket number.
+    """Write the one-row-per-ticket-number table, sorted by number within each file.
 
-    Rows are range-partitioned and sorted by number, so each file holds one
-    contiguous range of numbers and a lookup of one number reads only the
-    files and row groups whose statistics match.
+    The choice of the current version already hash-partitions the rows by
+    ticket number, so the table is written without another shuffle; sorted
+    files let a lookup of one number skip row groups by their statistics.
     """
     current = latest_ticket_versions(tickets)
-    clustered = current.repartitionByRange("summons_number").sortWithinPartitions("summons_number")
-    return store.publish(clustered, store_root)
+    return store.publish(current.sortWithinPartitions("summons_number"), store_root)
 
 
 # Reference SQL of the flagship export, run by the tests in DuckDB.

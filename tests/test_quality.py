@@ -82,23 +82,3 @@ def test_hourly_counts_add_up(spark, tables):
     rows = jobs.hourly_ticket_counts(spark, tables).collect()
     assert sum(r.ticket_count for r in rows) == jobs.scan_violations(spark, tables).count()
     assert {r.issue_hour for r in rows} - {None} <= set(range(24))
-
-
-def test_duplicate_report_same_either_way(spark, odd_tables):
-    from curbside.sources.tables import read_table
-
-    raw = read_table(spark, odd_tables, "parking_tickets")
-    broadcast = quality.duplicate_summons_report(raw)
-    rolled = quality.duplicate_summons_report(raw, broadcast_limit=0)
-    assert broadcast.count() == rolled.count() > 0
-    assert broadcast.exceptAll(rolled).count() == 0
-
-
-def test_latest_versions_same_either_way(spark, odd_tables):
-    from curbside.sources.tables import read_table
-
-    raw = read_table(spark, odd_tables, "parking_tickets")
-    fast = quality.latest_ticket_versions(raw)
-    full = quality.latest_ticket_versions(raw, broadcast_limit=0)
-    assert fast.count() == full.count() == raw.select("summons_number").distinct().count()
-    assert fast.exceptAll(full).count() == 0
