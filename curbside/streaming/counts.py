@@ -19,6 +19,8 @@ only the batch folders written after it, which partition pruning skips to.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +54,8 @@ def _run(updates: DataFrame, out_dir: str, checkpoint_dir: str, available_now: b
         updates.writeStream.outputMode("update")
         .foreachBatch(_append_batches(out_dir))
         .option("checkpointLocation", checkpoint_dir)
-        .queryName(name)
+        # Names must be unique among a session's active queries.
+        .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
