@@ -18,8 +18,7 @@ from curbside.operators.categories import borough_option_labels, code_options, c
 from curbside.operators.filters import Filters
 from curbside.operators.layers import map_layer
 from curbside.operators.locations import location_counts, total_from_counts
-from curbside.operators.meters import meter_points
-from curbside.operators.meters import METER_POINTS_CTE
+from curbside.operators.meters import METER_POINTS_CTE, meter_points
 from curbside.schema import FIRST_DEFINITION_CTE, FLAGSHIP_SQL, KEYS_SQL, SHOWN_KEYS
 
 RESULTS = ["map_points", "shares", "total", "code_options", "borough_options"]
