@@ -37,3 +37,20 @@ def test_filters_apply_to_tickets_not_options(spark, scratch):
     got = {r.result: r.row_count for r in sizes.collect()}
     assert got["code_options"] == 7 and got["borough_options"] == 6
     assert spark.read.parquet(f"{scratch}/out/total").first()[0] == 2
+
+
+def test_request_over_the_year_store_matches_the_raw_table(spark, tables, scratch):
+    from curbside import jobs
+    from curbside.operators.filters import FLAGSHIP
+    from curbside.sources import tickets
+
+    raw = tickets.read_tickets(spark, f"{tables}/parking_tickets.parquet")
+    tickets.ingest_tickets(raw, f"{scratch}/store")
+    stored = tickets.read_ticket_store(spark, f"{scratch}/store")
+    definitions = jobs.scan_code_definitions(spark, tables)
+    from_store = write_dashboard(spark, stored, definitions, None, FLAGSHIP, f"{scratch}/a")
+    from_raw = write_dashboard(spark, jobs.scan_violations(spark, tables), definitions, None, FLAGSHIP, f"{scratch}/b")
+    assert sorted(from_store.collect()) == sorted(from_raw.collect())
+    a = spark.read.parquet(f"{scratch}/a/map_points")
+    b = spark.read.parquet(f"{scratch}/b/map_points")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
