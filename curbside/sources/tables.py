@@ -57,3 +57,24 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the dashboard's input tables from a folder of Parquet tables."""
     return read_checked(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name], name)
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register the input tables, checked against their schemas, as temporary views.
+
+    Besides the five inputs, ``violations`` (the eight-column frame every
+    dashboard query starts from) and ``location_counts`` (geocoded tickets per
+    location group) are registered, so the dashboard's data can be queried
+    with ``spark.sql``. Returns the view names.
+    """
+    from curbside.operators.locations import location_counts
+    from curbside.sources.tickets import scan_violations
+
+    names = []
+    for name in TABLE_SCHEMAS:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    violations = scan_violations(read_table(spark, tables_dir, "parking_tickets"))
+    violations.createOrReplaceTempView("violations")
+    location_counts(violations).createOrReplaceTempView("location_counts")
+    return names + ["violations", "location_counts"]
