@@ -77,24 +77,30 @@ def merge_location_counts(spark: SparkSession, batches: DataFrame, root: str) ->
     root = root.rstrip("/")
     ledger = _ledger(spark, root)
     new = batches if ledger is None else batches.join(ledger.select(BATCH).distinct(), BATCH, "left_anti")
-    if new.isEmpty():
-        return None
-    increment = count_batch(new)
-    current = current_snapshot_path(spark, root)
-    if current is not None:
-        increment = spark.read.parquet(current).unionByName(increment)
-    merged = increment.groupBy(*LOCATION_KEYS).agg(
-        F.sum("violation_count").cast("long").alias("violation_count"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
-    committed_ns = time.time_ns()
-    snapshot = f"{root}/snapshots/s-{committed_ns}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(snapshot)
-    # Appending the ledger rows is the commit: until then readers keep the old snapshot.
-    new.select(BATCH).distinct().select(
-        BATCH, F.lit(snapshot).alias("snapshot"), F.lit(committed_ns).alias("committed_ns")
-    ).coalesce(1).write.mode("append").parquet(f"{root}/_ledger")
-    return snapshot
+    # The new rows feed the emptiness check, the counts and the ledger; keep
+    # them for this merge so the batches are read once (lost blocks recompute).
+    new = new.persist()
+    try:
+        if new.isEmpty():
+            return None
+        increment = count_batch(new)
+        current = current_snapshot_path(spark, root)
+        if current is not None:
+            increment = spark.read.parquet(current).unionByName(increment)
+        merged = increment.groupBy(*LOCATION_KEYS).agg(
+            F.sum("violation_count").cast("long").alias("violation_count"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )
+        committed_ns = time.time_ns()
+        snapshot = f"{root}/snapshots/s-{committed_ns}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(snapshot)
+        # Appending the ledger rows is the commit: until then readers keep the old snapshot.
+        new.select(BATCH).distinct().select(
+            BATCH, F.lit(snapshot).alias("snapshot"), F.lit(committed_ns).alias("committed_ns")
+        ).coalesce(1).write.mode("append").parquet(f"{root}/_ledger")
+        return snapshot
+    finally:
+        new.unpersist()
 
 
 # Reference SQL of the table after every batch is merged, run by the tests in DuckDB.
