@@ -34,8 +34,8 @@ def ingest_tickets(tickets: DataFrame, store_root: str) -> str:
     Rows are grouped by year before writing so each task writes few year
     folders, but through a rebalance rather than a plain repartition: a plain
     hash on the year would send a whole year, possibly a third of all rows,
-    to one task, while a rebalance lets adaptive execution split each year
-    into tasks of the advisory size.
+    to one task, while a rebalance lets adaptive execution (on by default)
+    split each year into tasks of the advisory size.
     """
     year_grouped = with_issue_year(tickets).hint("rebalance", "issue_year")
     return store.publish(year_grouped, store_root, partition_by=["issue_year"])
