@@ -80,3 +80,53 @@ def test_empty_tables_give_typed_empty_results(spark):
     assert categories.code_options(v).count() == 0
     definitions = spark.createDataFrame([], "source_order long, code string, definition string")
     assert categories.code_shares(counts, definitions).count() == 0
+
+
+def _reference_coordinate(text):
+    """The coordinate rule in plain Python: trimmed decimal or NaN, else null."""
+    import math
+    import re
+
+    if text is None:
+        return None
+    trimmed = text.strip(" \t\n\r\f\v")
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", trimmed):
+        return float(trimmed)
+    if trimmed == "NaN":
+        return math.nan
+    return None
+
+
+coordinate_text = st.one_of(
+    st.none(),
+    st.builds(
+        lambda pad, sign, whole, frac, tail: f"{pad}{sign}{whole}.{frac}{tail}{pad}",
+        st.sampled_from(["", " ", "\t", "  "]),
+        st.sampled_from(["", "-", "+"]),
+        st.integers(0, 180).map(str),
+        st.integers(0, 999999).map(str),
+        st.sampled_from(["", "e2", "E-1", "l", "x1", "."]),
+    ),
+    st.sampled_from(["", " ", "NaN", " NaN ", "nan", "Infinity", "-73.9l12", "40.7.1", "abc", "1,5"]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(coordinate_text, min_size=1, max_size=30))
+def test_coordinate_parsing_matches_the_rule(spark, texts):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from curbside.functions.coords import parse_coordinate
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_coordinate(F.col("t")).alias("v")).collect()}
+    for i, text in enumerate(texts):
+        expected = _reference_coordinate(text)
+        if expected is None:
+            assert got[i] is None, text
+        elif math.isnan(expected):
+            assert got[i] is not None and math.isnan(got[i]), text
+        else:
+            assert got[i] == expected, text
