@@ -130,3 +130,37 @@ def test_coordinate_parsing_matches_the_rule(spark, texts):
             assert got[i] is not None and math.isnan(got[i]), text
         else:
             assert got[i] == expected, text
+
+
+def _reference_color(count, low, high):
+    """The colour rule with exact fractions, for comparison."""
+    import math
+    from fractions import Fraction
+
+    from curbside.schema import COLOR_SCALE_UNITS, COLOR_STOPS
+
+    units = Fraction(COLOR_SCALE_UNITS, 2) if high == low else Fraction((count - low) * COLOR_SCALE_UNITS, high - low)
+    rgb = []
+    for channel in range(3):
+        value = None
+        for (u0, c0), (u1, c1) in zip(COLOR_STOPS, COLOR_STOPS[1:]):
+            if units < u1:
+                v0, v1 = int(c0[1 + 2 * channel : 3 + 2 * channel], 16), int(c1[1 + 2 * channel : 3 + 2 * channel], 16)
+                value = math.floor(v0 + (v1 - v0) * (units - u0) / (u1 - u0) + Fraction(1, 2))
+                break
+        if value is None:
+            value = int(COLOR_STOPS[-1][1][1 + 2 * channel : 3 + 2 * channel], 16)
+        rgb.append(value)
+    return "#%02X%02X%02X" % tuple(rgb)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(counts=st.lists(st.integers(1, 10**9), min_size=1, max_size=25))
+def test_colors_match_exact_arithmetic(spark, counts):
+    rows = [(40.0 + i / 1000, -73.0, "21", "M", "N", 1, 101, c) for i, c in enumerate(counts)]
+    schema = ("latitude double, longitude double, violation_code string, boro string, nta_name string, "
+              "city_council_district int, community_district int, violation_count long")
+    got = layers.count_color(spark.createDataFrame(rows, schema)).collect()
+    low, high = min(counts), max(counts)
+    for r in got:
+        assert r.color == _reference_color(r.violation_count, low, high), r.violation_count
