@@ -164,3 +164,27 @@ def test_colors_match_exact_arithmetic(spark, counts):
     low, high = min(counts), max(counts)
     for r in got:
         assert r.color == _reference_color(r.violation_count, low, high), r.violation_count
+
+
+latitudes = st.one_of(
+    st.floats(-90, 90, allow_nan=False),
+    st.sampled_from([float("nan"), 0.0, -0.0, 91.5, -120.0, 1e6, 40.74217, 40.7421]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lats=st.lists(latitudes, min_size=1, max_size=40), scale=st.sampled_from([1, 10, 1000]))
+def test_banded_numbering_matches_a_global_window(spark, lats, scale):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(lat, -73.9 + i / 100, "21", None if i % 3 else "M", "N", 1, 101, i + 1) for i, lat in enumerate(lats)]
+    schema = ("latitude double, longitude double, violation_code string, boro string, nta_name string, "
+              "city_council_district int, community_district int, violation_count long")
+    counts = spark.createDataFrame(rows, schema)
+    expected = counts.withColumn(
+        "row_num", F.row_number().over(Window.orderBy(*locations.key_order())).cast("long")
+    )
+    got = locations.number_locations(counts, scale)
+    assert got.exceptAll(expected.select(got.columns)).count() == 0
+    assert got.count() == expected.count()
