@@ -188,3 +188,43 @@ def test_banded_numbering_matches_a_global_window(spark, lats, scale):
     got = locations.number_locations(counts, scale)
     assert got.exceptAll(expected.select(got.columns)).count() == 0
     assert got.count() == expected.count()
+
+
+request_strategy = st.tuples(
+    st.sampled_from([None, "", "2015-01-01", "2016-06-30", "2019-02-30", "2016-1-1"]),
+    st.sampled_from([None, "", "2016-12-31", "2020-12-31", "2014-01-01"]),
+    st.lists(st.sampled_from(["21", " 21", "021", "4", "38", "", None]), max_size=4),
+    st.lists(st.sampled_from(["M", "Q", "q", "BX", "Queens", None]), max_size=3),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, reqs=st.lists(request_strategy, min_size=1, max_size=6))
+def test_request_batch_matches_brute_force(spark, rows, reqs):
+    from curbside.plans import requests
+    from curbside.schema import REQUESTS_SCHEMA
+
+    def valid_day(text):
+        try:
+            return len(text) == 10 and dt.date.fromisoformat(text)
+        except ValueError:
+            return None
+
+    logged = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, 1), s, e, c, b, None) for i, (s, e, c, b) in enumerate(reqs)], REQUESTS_SCHEMA
+    )
+    got = {r.request_id: (r.total_records, r.location_groups)
+           for r in requests.dashboard_batch(spark.createDataFrame(rows, VIOLATION_SCHEMA), logged).collect()}
+    for i, (start, end, codes, boroughs) in enumerate(reqs):
+        dated = bool(start) and bool(end)
+        if dated and not (valid_day(start) and valid_day(end)):
+            assert got[i] == (None, None)
+            continue
+        kept = [
+            r for r in rows
+            if r[2] is not None and r[3] is not None
+            and (not dated or (r[0] is not None and valid_day(start) <= r[0] <= valid_day(end)))
+            and (not codes or (r[1] is not None and r[1] in codes))
+            and (not boroughs or (r[4] is not None and r[4] in boroughs))
+        ]
+        assert got[i] == (len(kept), len({r[1:] for r in kept})), (start, end, codes, boroughs)
