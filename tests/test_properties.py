@@ -228,3 +228,42 @@ def test_request_batch_matches_brute_force(spark, rows, reqs):
             and (not boroughs or (r[4] is not None and r[4] in boroughs))
         ]
         assert got[i] == (len(kept), len({r[1:] for r in kept})), (start, end, codes, boroughs)
+
+
+ticket_rows = st.lists(
+    st.tuples(
+        st.integers(1, 6),
+        st.sampled_from([None, "ABC", "XYZ"]),
+        st.sampled_from([dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 2, 0, 0, 1)]),
+        st.sampled_from([None, "21", "14", " 21"]),
+        st.sampled_from([None, 40.7, 40.8]),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ticket_rows)
+def test_latest_versions_follow_the_rule(spark, rows):
+    from curbside.operators import quality
+    from curbside.schema import TICKET_COLUMNS, TICKET_SCHEMA
+
+    full = [
+        (n, plate, "NY", dt.date(2020, 1, 1), "0101A", code, "P", "Main St", lat, -73.9, "M", "A", 1, 101, loaded)
+        for n, plate, loaded, code, lat in rows
+    ]
+    got = {r.summons_number: tuple(r) for r in quality.latest_ticket_versions(spark.createDataFrame(full, TICKET_SCHEMA)).collect()}
+
+    def nulls_first(value):
+        return (value is not None, value if value is not None else 0)
+
+    others = [i for i, c in enumerate(TICKET_COLUMNS) if c not in ("summons_number", "loaded_at", "violation_code")]
+    code, loaded = TICKET_COLUMNS.index("violation_code"), TICKET_COLUMNS.index("loaded_at")
+    for number in {r[0] for r in full}:
+        versions = [r for r in full if r[0] == number]
+        best = min(
+            versions,
+            key=lambda r: (-r[loaded].timestamp(), r[code] is None, r[code] or "", *[nulls_first(r[i]) for i in others]),
+        )
+        assert got[number] == best
