@@ -31,12 +31,14 @@ def write_dashboard(
     meter_pages: DataFrame | None,
     filters: Filters,
     out_dir: str,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Write all five results of one request under ``out_dir``; return their row counts.
 
-    ``out_dir`` must be a new folder; each result goes to its own sub-folder.
-    Map points are written in draw order: ticket points by count, busiest
-    last, then meter points in record order.
+    ``out_dir`` must be a new folder; each result goes to its own sub-folder,
+    as Parquet or, with ``fmt="json"``, as JSON lines for web clients. Map
+    points are written in draw order: ticket points by count, busiest last,
+    then meter points in record order.
     """
     out = out_dir.rstrip("/")
     location_path = f"{out}/_location_counts"
@@ -62,8 +64,8 @@ def write_dashboard(
 
     def write(name: str) -> tuple[str, int]:
         path = f"{out}/{name}"
-        outputs[name].write.mode("errorifexists").parquet(path)
-        return name, spark.read.parquet(path).count()
+        outputs[name].write.mode("errorifexists").format(fmt).save(path)
+        return name, spark.read.schema(outputs[name].schema).format(fmt).load(path).count()
 
     # The five results are independent jobs; running them side by side keeps
     # the cluster busy while each one's last tasks finish.

@@ -54,3 +54,14 @@ def test_request_over_the_year_store_matches_the_raw_table(spark, tables, scratc
     a = spark.read.parquet(f"{scratch}/a/map_points")
     b = spark.read.parquet(f"{scratch}/b/map_points")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_results_as_json_lines(spark, scratch):
+    request = Filters(include_meters="true")
+    sizes = write_dashboard(
+        spark, golden.violations(spark), golden.definitions(spark), golden.meter_pages(spark), request,
+        f"{scratch}/out", fmt="json",
+    )
+    assert {r.result: r.row_count for r in sizes.collect()}["map_points"] == 9
+    first = spark.read.text(f"{scratch}/out/total").first()[0]
+    assert first == '{"total_records":9}'
