@@ -12,3 +12,9 @@ def test_runs_a_job_into_a_new_folder(spark, tables, scratch):
     assert command_line.main(["code_options", tables, "--out", out]) == 0
     written = spark.read.parquet(out)
     assert written.columns == ["option_order", "violation_code"] and written.count() > 0
+
+
+def test_shows_rows_without_writing(tables, capsys):
+    assert command_line.main(["borough_option_labels", tables, "--show", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "borough_name" in out and "Bronx" in out
