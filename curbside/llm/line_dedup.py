@@ -75,6 +75,8 @@ def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     )
     lines = tables.kept(lines, "line-keys")
     common = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("line")
+    # Written too, so that the join below reads both sides as they are and can split a hot line.
+    common = tables.kept(common, "common-lines")
     # What a text loses depends on the text alone, so copies share one row here.
     losses = (
         lines.join(common, "line")
