@@ -32,9 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     and repeated links make no difference, and neither do nulls.
     """
     left, right = links.columns
-    links = links.select(
+    # Written first: each round reads its links three times.
+    links = tables.kept(links.select(
         F.greatest(left, right).alias("a"), F.least(left, right).alias("b"), (F.col(left) != F.col(right)).alias("two")
-    ).where("two").select("a", "b").distinct()
+    ).where("two").select("a", "b").distinct(), "links")
     mark = None
     while True:
         links = tables.kept(_small_star(_large_star(links)), "components")

@@ -10,7 +10,6 @@ being toxic, and a logistic curve over their sum and peak gives the document's.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 from curbside.llm import tables
 
 # Labelled documents the tagger is fitted on, and stretches of so many tokens taken from them.
-SAMPLE_DOCUMENTS = 8000
+SAMPLE_DOCUMENTS = 5000
 STRETCHES = 6000
 STRETCH_TOKENS = 64
 FIT_ROUNDS = 60
@@ -136,22 +135,31 @@ class Tagger:
         return 1 / (1 + np.exp(-np.clip(self.evidence(chances, sizes) @ self.curve, -30, 30)))
 
 
-def telling_features(texts: list[set[str]], toxic: np.ndarray) -> set[str]:
-    """Features that toxic documents share too often for chance, given how many features there are."""
-    seen = [Counter(), Counter()]
-    for found, label in zip(texts, toxic):
-        seen[label].update(found)
-    share = toxic.mean()
-    least = np.log(2 * (len(seen[0]) + len(seen[1])))
-    told = set()
-    for name, n in seen[1].items():
-        clean = seen[0][name]
-        own = n / (n + clean)
-        if own > 0.8:
-            gain = n * np.log(own / share) + (clean * np.log((1 - own) / (1 - share)) if clean else 0)
-            if gain > least:
-                told.add(name)
-    return told
+class Coded:
+    """Texts as arrays of word numbers, and the numbers of each word's features."""
+
+    def __init__(self, texts: list[str]) -> None:
+        numbers: dict[str, int] = {}
+        self.texts = [
+            np.fromiter((numbers.setdefault(w, len(numbers)) for w in _words(text.lower())), np.int32) for text in texts
+        ]
+        self.names: dict[str, int] = {}
+        name = self.names.setdefault
+        self.features = np.array(
+            [[name(f, len(self.names)) for f in features(word)] for word in numbers], np.int32
+        ).reshape(-1, 4)
+
+
+def telling_features(coded: Coded, toxic: np.ndarray) -> np.ndarray:
+    """Marks words and beginnings that toxic texts share too often for chance, given how many there are."""
+    seen = np.zeros((2, len(coded.names)))
+    for words, label in zip(coded.texts, toxic):
+        seen[label, np.unique(coded.features[np.unique(words), :3])] += 1
+    clean, n = seen
+    own, share = n / np.maximum(n + clean, 1), toxic.mean()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = n * np.log(own / share) + np.where(clean > 0, clean * np.log((1 - own) / (1 - share)), 0)
+    return (own > 0.8) & (gain > np.log(20 * max(1, (n + clean > 0).sum())))
 
 
 def fit(texts: list[str], toxic: list[int]) -> Tagger:
@@ -160,58 +168,51 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
     tagger = Tagger()
     if not len(labels) or labels.min() == labels.max():
         return tagger
-    words = [_words(text) for text in texts]
-    told = telling_features([{f for w in set(ws) for f in features(w)[:3]} for ws in words], labels)
-    marked = [
-        np.fromiter((label and not told.isdisjoint(features(w)[:3]) for w in ws), bool, len(ws)) if label
-        else np.zeros(len(ws), bool)
-        for ws, label in zip(words, labels)
-    ]
+    coded = Coded(texts)
+    told = telling_features(coded, labels)[coded.features[:, :3]].any(axis=1)
+    marked = [told[words] & bool(label) for words, label in zip(coded.texts, labels)]
     # Stretches with toxic tokens first, then as many others as there is room for, spread over the sample.
-    spans = [(d, i) for d, ws in enumerate(words) for i in range(0, len(ws), STRETCH_TOKENS)]
+    spans = [(d, i) for d, words in enumerate(coded.texts) for i in range(0, len(words), STRETCH_TOKENS)]
     hit = [s for s in spans if marked[s[0]][s[1] : s[1] + STRETCH_TOKENS].any()][: STRETCHES // 2]
     rest = [s for s in spans if not labels[s[0]]]
     spans = hit + rest[:: max(1, len(rest) // (STRETCHES - len(hit)))]
-    tokens = [w for d, i in spans for w in words[d][i : i + STRETCH_TOKENS]]
-    tags = np.concatenate([marked[d][i : i + STRETCH_TOKENS] for d, i in spans]).astype(float)
-    first = np.zeros(len(tokens), bool)
-    first[np.cumsum([0, *[min(STRETCH_TOKENS, len(words[d]) - i) for d, i in spans[:-1]]])] = True
-    _climb(tagger, tokens, tags, first)
+    if spans:
+        tokens = [coded.texts[d][i : i + STRETCH_TOKENS] for d, i in spans]
+        first = np.zeros(sum(map(len, tokens)), bool)
+        first[np.cumsum([0, *map(len, tokens[:-1])])] = True
+        tags = np.concatenate([marked[d][i : i + STRETCH_TOKENS] for d, i in spans]).astype(float)
+        _climb(tagger, coded, np.concatenate(tokens), tags, first)
+    del coded, marked
 
     sample = [k for k in range(len(texts)) if labels[k] or k % 4 == 0]
-    chances, sizes = tagger.tag([texts[k] for k in sample])
-    tagger.curve = _logistic(
-        tagger.evidence(chances, sizes), labels[sample], np.where(labels[sample] == 1, 1.0, 4.0)
-    )
+    evidence = [tagger.evidence(*tagger.tag([texts[k] for k in sample[i : i + 256]])) for i in range(0, len(sample), 256)]
+    tagger.curve = _logistic(np.concatenate(evidence), labels[sample], np.where(labels[sample] == 1, 1.0, 4.0))
     tagger.known.clear()
     return tagger
 
 
-def _climb(tagger: Tagger, tokens: list[str], tags: np.ndarray, first: np.ndarray) -> None:
+def _climb(tagger: Tagger, coded: Coded, tokens: np.ndarray, tags: np.ndarray, first: np.ndarray) -> None:
     """Raise the likelihood of the tags by gradient steps on feature weights and transitions."""
-    unique, of_word = np.unique(np.array(tokens, object), return_inverse=True)
-    names: dict[str, int] = {}
-    of_feature = np.array([[names.setdefault(f, len(names)) for f in features(w)] for w in unique])
-    weights, speed = np.zeros(len(names)), np.full(len(names), 1e-2)
+    unique, of_word = np.unique(tokens, return_inverse=True)
+    of_feature = coded.features[unique]
+    weights, speed = np.zeros(len(coded.names)), np.full(len(coded.names), 1e-2)
     bias, moves = -3.0, np.zeros((2, 2))
     n, after = len(tokens), ~first[1:]
     for _ in range(FIT_ROUNDS):
         scores = (bias + weights[of_feature].sum(axis=1))[of_word]
-        step = np.exp(moves)
-        chances = marginals(scores, first, step, 1.0)
+        chances = marginals(scores, first, np.exp(moves), 1.0)
         error = np.bincount(of_word, tags - chances, len(unique))
-        slope = np.bincount(of_feature.ravel(), np.repeat(error, of_feature.shape[1]), len(names)) - 0.02 * weights
+        slope = np.bincount(of_feature.ravel(), np.repeat(error, 4), len(weights)) - 0.1 * weights
         speed += slope**2
         weights += 0.5 * slope / np.sqrt(speed)
         bias += 2 * error.sum() / n
-        # Expected pairs of tags, taken from neighbouring marginals and tied by the current step.
+        # Expected pairs of tags, taken from neighbouring marginals.
         p, q = chances[:-1][after], chances[1:][after]
         t, u = tags[:-1][after], tags[1:][after]
         seen = np.array([[((1 - t) * (1 - u)).sum(), ((1 - t) * u).sum()], [(t * (1 - u)).sum(), (t * u).sum()]])
         expected = np.array([[((1 - p) * (1 - q)).sum(), ((1 - p) * q).sum()], [(p * (1 - q)).sum(), (p * q).sum()]])
         moves += (seen - expected) / n
-    kept = np.abs(weights) > 1e-3
-    tagger.weights = {name: float(weights[k]) for name, k in names.items() if kept[k]}
+    tagger.weights = {name: float(weights[k]) for name, k in coded.names.items() if abs(weights[k]) > 1e-2}
     tagger.bias, tagger.step = float(bias), np.exp(moves)
 
 
@@ -240,9 +241,9 @@ def fit_documents(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_
     )
     rows = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
+        .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     )
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
 
 
 RESULT = T.StructType([
