@@ -28,7 +28,7 @@ from curbside.llm import tables
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text whose ids a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 4_000_000
 
 
 class PerfectHash:
@@ -186,26 +186,41 @@ def decode(spark: SparkSession, ids: Column, vocabulary_path: str | None = None)
     return decoded(ids)
 
 
-@F.pandas_udf(T.StringType())
-def _ids_sha256(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Digest of the ids written as decimals with a space between."""
-    decimals: list[str] = []
-    for batch in batches:
-        digests = []
-        for ids in batch:
-            numbers = np.frombuffer(ids, "<u4")
-            decimals += map(str, range(len(decimals), int(numbers.max(initial=0)) + 1))
-            written = " ".join(map(decimals.__getitem__, numbers.tolist()))
-            digests.append(hashlib.sha256(written.encode()).hexdigest())
-        yield pd.Series(digests, dtype="object")
+DIGESTS = T.StructType([
+    T.StructField("n_tokens", T.LongType()),
+    T.StructField("ids_sha256", T.StringType()),
+    T.StructField("decoded_sha256", T.StringType()),
+])
+
+
+def round_trip_digests(spark: SparkSession, text: Column, vocabulary_path: str | None = None) -> Column:
+    """Encode and decode a text column, and keep only the token count and digests of ids and bytes.
+
+    The ids are digested as decimals with a space between. Texts are handled one
+    by one, so a worker never holds the ids of a whole batch.
+    """
+    vocabulary = _vocabulary(spark, vocabulary_path)
+
+    @F.pandas_udf(DIGESTS)
+    def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(vocabulary.value)
+        decimal = {i: str(i) for i in codec.ids}.__getitem__
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = codec.encode(text)
+                written = " ".join(map(decimal, np.frombuffer(ids, "<u4").tolist()))
+                rows.append((
+                    len(ids) // 4,
+                    hashlib.sha256(written.encode()).hexdigest(),
+                    hashlib.sha256(codec.decode(ids)).hexdigest(),
+                ))
+            yield pd.DataFrame(rows, columns=DIGESTS.fieldNames())
+
+    return digested(F.coalesce(text, F.lit("")))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of what they decode to."""
-    ids = encode(spark, F.col("text"))
-    return tables.read(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decode(spark, F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    documents = tables.read(spark, tables_dir, "documents")
+    return documents.select("doc_id", round_trip_digests(spark, F.col("text")).alias("found")).select("doc_id", "found.*")

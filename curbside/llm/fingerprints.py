@@ -133,6 +133,8 @@ def with_next(rows: DataFrame, number: str, tie: str, carried: str) -> DataFrame
         F.lead("_band").over(upward),
         F.first("_band").over(upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     ).alias("_above"))
+    # Written, so that its size is known: a short table then goes to all tasks and the rows stay put.
+    tops = tables.kept(tops, "band-tops")
     own = F.struct(F.lit(False).alias("copy"), F.col("_band").alias("band"))
     copied = F.struct(F.lit(True).alias("copy"), F.col("_above").alias("band"))
     placed = rows.join(tops, rows["_at"] == tops["_top"], "left").select(
