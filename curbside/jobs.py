@@ -17,7 +17,7 @@ from curbside import session
 from curbside.operators import categories, filters, layers, locations, meters, quality, stats
 from curbside.operators.filters import FLAGSHIP
 from curbside.plans import dashboard, exports, merge, meter_layer, requests
-from curbside.schema import LOCATION_KEYS, SHOWN_KEYS
+from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS
 from curbside.sources import meters as meter_source
 from curbside.sources import store
 from curbside.sources import tickets as ticket_source
@@ -285,7 +285,7 @@ def yearly_map_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overlay_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unfiltered ticket points with the meter layer stacked on, flag ``true``."""
     points = layers.project_map_points(_location_counts(spark, tables_dir))
-    meter_rows = meters.meter_points(_pages(spark, tables_dir)).select("latitude", "longitude")
+    meter_rows = meters.meter_points(_pages(spark, tables_dir), METER_RECORD_CAP).select("latitude", "longitude")
     stacked = layers.overlay_layers(points, meter_rows, "true")
     return stacked.select("layer", *SHOWN_KEYS, "violation_count")
 
@@ -301,7 +301,8 @@ def meter_ticket_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meters_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 50,000 meter records in page order, before cleaning."""
-    return meters.meters_limit(_pages(spark, tables_dir)).select("page_id", "position", "meter_number", "lat", "long")
+    first = meters.meters_limit(_pages(spark, tables_dir), METER_RECORD_CAP)
+    return first.select("page_id", "position", "meter_number", "lat", "long")
 
 
 def meters_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,12 +319,12 @@ def meters_drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meters left on the map after the cap and cleaning."""
-    return meters.meter_count(meters.meter_points(_pages(spark, tables_dir)))
+    return meters.meter_count(meters.meter_points(_pages(spark, tables_dir), METER_RECORD_CAP))
 
 
 def meter_tooltip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map meters with two-decimal hover text."""
-    points = meters.meter_tooltip(meters.meter_points(_pages(spark, tables_dir)))
+    points = meters.meter_tooltip(meters.meter_points(_pages(spark, tables_dir), METER_RECORD_CAP))
     return points.select("page_id", "position", "latitude", "longitude", "tooltip")
 
 
@@ -335,7 +336,7 @@ def meter_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_meter_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine bad meter input and write the capped, cleaned meter layer."""
     out = session.work_dir(spark, "meter_layer")
-    return meter_layer.load_meter_layer(spark, _pages(spark, tables_dir), out)
+    return meter_layer.load_meter_layer(spark, _pages(spark, tables_dir), out, METER_RECORD_CAP)
 
 
 # --- ticket quality ------------------------------------------------------
@@ -392,7 +393,8 @@ def dashboard_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the flagship request with the meter layer on; one row per written result."""
     out = session.work_dir(spark, "dashboard")
     return dashboard.write_dashboard(
-        spark, _violations(spark, tables_dir), _feed(spark, tables_dir), _pages(spark, tables_dir), FLAGSHIP, out
+        spark, _violations(spark, tables_dir), _feed(spark, tables_dir), _pages(spark, tables_dir), FLAGSHIP, out,
+        meter_cap=METER_RECORD_CAP,
     )
 
 

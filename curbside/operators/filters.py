@@ -9,6 +9,7 @@ because ``isin([])`` would match nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -16,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _as_day(value: str | dt.date | None) -> dt.date | None:
-    if value is None or value == "":
-        return None
+def _as_day(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value
+    # Logged requests use this form alone; fromisoformat also takes 20160101 and week dates.
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", value, re.ASCII):
+        raise ValueError(f"not a YYYY-MM-DD date: {value!r}")
     return dt.date.fromisoformat(value)
 
 
@@ -43,15 +45,13 @@ class Filters:
         object.__setattr__(self, "codes", tuple(self.codes))
         object.__setattr__(self, "boroughs", tuple(self.boroughs))
         # Validate eagerly so a bad date fails before any job runs.
-        _as_day(self.start_date)
-        _as_day(self.end_date)
+        self.date_range
 
     @property
     def date_range(self) -> tuple[dt.date, dt.date] | None:
-        start, end = _as_day(self.start_date), _as_day(self.end_date)
-        if start is None or end is None:
+        if self.start_date in (None, "") or self.end_date in (None, ""):
             return None
-        return start, end
+        return _as_day(self.start_date), _as_day(self.end_date)
 
     @property
     def meters_on(self) -> bool:

@@ -163,10 +163,11 @@ OVERLAY_LAYERS_SQL = (
 
 
 def _cell(df: DataFrame, cells_per_degree: int) -> DataFrame:
-    return df.select(
-        F.floor(F.col("latitude") * F.lit(cells_per_degree)).alias("cell_y"),
-        F.floor(F.col("longitude") * F.lit(cells_per_degree)).alias("cell_x"),
-    )
+    # In decimals, since 40.55 * 100 falls just short of 4055 in doubles.
+    return df.select(*[
+        F.floor(F.col(c).try_cast("decimal(20,12)") * F.lit(cells_per_degree)).cast("long").alias(name)
+        for c, name in (("latitude", "cell_y"), ("longitude", "cell_x"))
+    ])
 
 
 def meter_ticket_cells(v: DataFrame, meters: DataFrame, cells_per_degree: int = 100) -> DataFrame:
@@ -192,9 +193,9 @@ def meter_ticket_cells(v: DataFrame, meters: DataFrame, cells_per_degree: int =
 
 
 METER_TICKET_CELLS_SQL = (
-    f"WITH {METER_CELLS_CTE}, t AS (SELECT floor(latitude * 100) AS cy, floor(longitude * 100) AS cx,"
+    f"WITH {METER_CELLS_CTE}, t AS (SELECT floor(CAST(latitude AS DECIMAL(20,12)) * 100) AS cy, floor(CAST(longitude AS DECIMAL(20,12)) * 100) AS cx,"
     f" count(*) AS n FROM parking_tickets WHERE {GEOCODED_SQL} GROUP BY 1, 2),"
-    " mcell AS (SELECT floor(latitude * 100) AS cy, floor(longitude * 100) AS cx, count(*) AS n FROM mp GROUP BY 1, 2)"
+    " mcell AS (SELECT floor(CAST(latitude AS DECIMAL(20,12)) * 100) AS cy, floor(CAST(longitude AS DECIMAL(20,12)) * 100) AS cx, count(*) AS n FROM mp GROUP BY 1, 2)"
     " SELECT coalesce(t.cy, mcell.cy) / 100 AS south, coalesce(t.cx, mcell.cx) / 100 AS west,"
     " CAST(coalesce(t.n, 0) AS BIGINT) AS ticket_count, CAST(coalesce(mcell.n, 0) AS BIGINT) AS meter_count"
     " FROM t FULL OUTER JOIN mcell ON t.cy = mcell.cy AND t.cx = mcell.cx"

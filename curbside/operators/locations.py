@@ -50,29 +50,15 @@ def location_year_change(v: DataFrame) -> DataFrame:
     """Each location group's tickets in an issue year beside the previous calendar year.
 
     ``previous_count`` is 0 when the group had no tickets the year before, and
-    ``change`` is the difference. The yearly counts are joined to themselves
-    shifted by one year on the seven keys (null-safe, so a null neighbourhood
-    matches itself); each side holds one row per group and year, so the join
-    never pairs up tickets.
+    ``change`` is the difference. Tickets are counted once; each count then looks
+    back at its group's last year with tickets, which counts if it is the year before.
     """
     yearly = location_counts_by_year(v).where(F.col("issue_year").isNotNull())
-    earlier = yearly.select(
-        (F.col("issue_year") + F.lit(1)).alias("_year"),
-        *[F.col(k).alias(f"_{k}") for k in LOCATION_KEYS],
-        F.col("violation_count").alias("_previous"),
-    )
-    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LOCATION_KEYS]
-    condition = (F.col("issue_year") == F.col("_year"))
-    for part in same_group:
-        condition = condition & part
-    joined = yearly.join(earlier, condition, "left")
-    previous = F.coalesce(F.col("_previous"), F.lit(0)).cast("long")
-    return joined.select(
-        "issue_year",
-        *LOCATION_KEYS,
-        "violation_count",
-        previous.alias("previous_count"),
-        (F.col("violation_count") - previous).alias("change"),
+    years = Window.partitionBy(*LOCATION_KEYS).orderBy("issue_year")
+    follows = F.lag("issue_year").over(years) == F.col("issue_year") - 1
+    previous = F.when(follows, F.lag("violation_count").over(years)).otherwise(F.lit(0)).cast("long")
+    return yearly.select("issue_year", *LOCATION_KEYS, "violation_count", previous.alias("previous_count")).withColumn(
+        "change", F.col("violation_count") - F.col("previous_count")
     )
 
 

@@ -11,7 +11,7 @@ from curbside.schema import METER_RECORD_CAP
 from curbside.sources.meters import METER_RECORDS_CTE, explode_records, parse_pages
 
 
-def meters_limit(pages: DataFrame, n: int | None = METER_RECORD_CAP) -> DataFrame:
+def meters_limit(pages: DataFrame, n: int | None = None) -> DataFrame:
     """The first ``n`` meter records in page, then array, order; before any cleaning.
 
     Every page that contributes holds at least one record, so the first ``n``
@@ -19,7 +19,7 @@ def meters_limit(pages: DataFrame, n: int | None = METER_RECORD_CAP) -> DataFram
     small row each) are ranked; a running sum over them gives how many records
     each may contribute, and only their bodies are exploded. The work on the
     ranking step is bounded by ``n``, not by the number of pages.
-    ``n=None`` lifts the cap.
+    Without ``n`` all records stay.
     """
     parsed = parse_pages(pages)
     if n is None:
@@ -55,7 +55,7 @@ def meters_drop_missing(meters: DataFrame) -> DataFrame:
     return meters.where(is_present(F.col("latitude")) & is_present(F.col("longitude")))
 
 
-def meter_points(pages: DataFrame, n: int | None = METER_RECORD_CAP, strict: bool = False) -> DataFrame:
+def meter_points(pages: DataFrame, n: int | None = None, strict: bool = False) -> DataFrame:
     """Cap, then parse, then clean: the meter layer the map draws."""
     return meters_drop_missing(meters_cast(meters_limit(pages, n), strict))
 

@@ -32,20 +32,22 @@ def write_dashboard(
     filters: Filters,
     out_dir: str,
     fmt: str = "parquet",
+    meter_cap: int | None = None,
 ) -> DataFrame:
     """Write all five results of one request under ``out_dir``; return their row counts.
 
     ``out_dir`` must be a new folder; each result goes to its own sub-folder,
     as Parquet or, with ``fmt="json"``, as JSON lines for web clients. Map
     points are written in draw order: ticket points by count, busiest last,
-    then meter points in record order.
+    then meter points in record order. ``meter_cap`` keeps the first so many
+    meter records only.
     """
     out = out_dir.rstrip("/")
     location_path = f"{out}/_location_counts"
     location_counts(violations, filters).write.mode("errorifexists").parquet(location_path)
     counts = spark.read.parquet(location_path)
 
-    meters = meter_points(meter_pages) if (meter_pages is not None and filters.meters_on) else None
+    meters = meter_points(meter_pages, meter_cap) if (meter_pages is not None and filters.meters_on) else None
     points = map_layer(counts, meters, filters.include_meters)
     draw = [
         F.when(F.col("layer") == F.lit("violations"), F.lit(0)).otherwise(F.lit(1)),

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.meters import meter_points, meter_quarantine, meter_tooltip
-from curbside.schema import METER_RECORD_CAP
 
 log = logging.getLogger(__name__)
 
@@ -15,7 +14,7 @@ LAYER_COLUMNS = ["page_id", "position", "meter_number", "latitude", "longitude",
 
 
 def load_meter_layer(
-    spark: SparkSession, pages: DataFrame, out_dir: str, n: int | None = METER_RECORD_CAP
+    spark: SparkSession, pages: DataFrame, out_dir: str, n: int | None = None
 ) -> DataFrame:
     """Write the quarantine and the capped, cleaned meter layer; return the layer.
 

@@ -147,3 +147,14 @@ def test_year_change_against_brute_force(spark):
     assert got == expected
     # The Alpha group has two tickets in 2015 and one code-21 ticket in 2016.
     assert got[(2016, "21", 40.70, -73.90, "Q", "Alpha", 30, 405)] == (1, 2, -1)
+
+
+def test_a_single_date_bound_is_ignored_whatever_its_text():
+    assert filters.Filters("", "2019-02-30").date_range is None
+    assert filters.Filters("soon", None).date_range is None
+
+
+@pytest.mark.parametrize("text", ["20160101", "2019-02-30", "2016-1-1", "2016-W01-1"])
+def test_dates_take_one_form_only(text):
+    with pytest.raises(ValueError):
+        filters.Filters(text, "2016-12-31")

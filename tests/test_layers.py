@@ -98,16 +98,26 @@ def test_yearly_frames_scale_within_each_year(spark):
 def test_meter_ticket_cells_against_brute_force(spark):
     import collections
     import math
+    from decimal import Decimal
 
     from curbside.operators.meters import meter_points
 
+    def cell(degrees):
+        return math.floor(Decimal(str(degrees)) * 100)
+
     v = golden.violations(spark)
     meters = meter_points(golden.meter_pages(spark)).select("latitude", "longitude")
     got = {(r.south, r.west): (r.ticket_count, r.meter_count) for r in layers.meter_ticket_cells(v, meters).collect()}
     cells = collections.defaultdict(lambda: [0, 0])
     for row in golden.VIOLATION_ROWS:
         if row[2] is not None and row[3] is not None:
-            cells[(math.floor(row[2] * 100), math.floor(row[3] * 100))][0] += 1
+            cells[(cell(row[2]), cell(row[3]))][0] += 1
     for r in meters.collect():
-        cells[(math.floor(r.latitude * 100), math.floor(r.longitude * 100))][1] += 1
+        cells[(cell(r.latitude), cell(r.longitude))][1] += 1
     assert got == {(y / 100, x / 100): tuple(n) for (y, x), n in cells.items()}
+
+
+def test_a_point_on_a_cell_edge_belongs_to_the_cell_above(spark):
+    points = spark.createDataFrame([(40.55, -73.65), (40.549, -73.651)], "latitude double, longitude double")
+    cells = {(float(r.south), float(r.west)) for r in layers.meter_ticket_cells(points, points.limit(0)).collect()}
+    assert cells == {(40.55, -73.65), (40.54, -73.66)}
