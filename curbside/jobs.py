@@ -22,7 +22,8 @@ from curbside.sources import meters as meter_source
 from curbside.sources import store
 from curbside.sources import tickets as ticket_source
 from curbside.sources.requests import parse_requests as parse_request_filters
-from curbside.sources.tables import read_table
+from curbside.sources.tables import read_table, table_path
+from curbside.streaming import counts
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,6 +390,17 @@ def request_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_location_counts(_violations(spark, tables_dir), logged)
 
 
+def request_captions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captions of every logged request: years, violation descriptions, borough names."""
+    return requests.request_captions(read_table(spark, tables_dir, "dashboard_requests"), _feed(spark, tables_dir))
+
+
+def request_cost_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each logged request costs and how often its filter recurs."""
+    logged = read_table(spark, tables_dir, "dashboard_requests")
+    return requests.request_cost_profile(_violations(spark, tables_dir), logged)
+
+
 def dashboard_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the flagship request with the meter layer on; one row per written result."""
     out = session.work_dir(spark, "dashboard")
@@ -421,14 +433,32 @@ def export_filtered_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the tickets' daily load batches, a load year at a time, then re-apply the last."""
+    """Merge all daily load batches of tickets into a location-count store and fold it."""
     root = session.work_dir(spark, "location_store")
-    batches = merge.with_load_batch(_tickets(spark, tables_dir))
-    load_year = F.year(merge.BATCH)
-    years = [r[0] for r in batches.select(load_year).distinct().orderBy(1).collect()]
-    for year in years:
-        merge.merge_location_counts(spark, batches.where(load_year == F.lit(year)), root)
-    if years:
-        merge.merge_location_counts(spark, batches.where(load_year == F.lit(years[-1])), root)
-    return merge.read_location_store(spark, root).select(*LOCATION_KEYS, "violation_count", "last_loaded_at")
+    merge.merge_location_counts(spark, merge.with_load_batch(_tickets(spark, tables_dir)), root)
+    merge.fold_location_store(spark, root)
+    return merge.read_location_store(spark, root)
+
+
+# --- streams -------------------------------------------------------------
+
+
+def _ticket_files(tables_dir: str) -> str:
+    # As a pattern, the path finds a table kept as one file as well as a folder of files.
+    return f"{table_path(tables_dir, 'parking_tickets')}*"
+
+
+def stream_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all tickets that have arrived into running counts per location group."""
+    work = session.work_dir(spark, "stream_location_counts")
+    query = counts.start_location_counts(spark, _ticket_files(tables_dir), f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    return counts.read_location_counts(spark, f"{work}/out")
+
 
+def stream_total_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all tickets that have arrived into the running total of the flagship request."""
+    work = session.work_dir(spark, "stream_total_records")
+    query = counts.start_total_records(spark, _ticket_files(tables_dir), f"{work}/out", f"{work}/checkpoint", FLAGSHIP)
+    query.awaitTermination()
+    return counts.read_total_records(spark, f"{work}/out")

@@ -8,7 +8,9 @@ each ticket row is offered under its own code and borough and under the
 markers, so every request finds exactly its rows through an equi-join on
 those keys. Only the date range is checked on the joined rows. The request
 side holds one row per request, code and borough; it is broadcast when its
-counted size allows and joined by shuffle otherwise.
+counted size allows and joined by shuffle otherwise. Every ticket is offered
+under the "any" markers, so for the shuffle those keys are split: each ticket
+takes one of several parts, and a request that uses a marker goes to all.
 """
 
 from __future__ import annotations
@@ -16,10 +18,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.dates import given
+from curbside.operators.categories import label_codes
 from curbside.operators.filters import filter_geocoded
-from curbside.operators.joins import broadcast_if_small
+from curbside.operators.joins import BROADCAST_ROW_LIMIT, is_small
 from curbside.operators.locations import count_groups
-from curbside.schema import LOCATION_KEYS
+from curbside.schema import (
+    ALL_YEARS_CAPTION,
+    BOROUGH_NAMES,
+    LOCATION_KEYS,
+    NOTHING_CHOSEN_CAPTION,
+    OPTION_LABEL_FALLBACK,
+)
 from curbside.sources.requests import PARSED_REQUESTS_CTE, parse_requests, request_filters
 
 
@@ -31,8 +41,11 @@ def _choices(values: Column) -> Column:
     return F.when(F.size(distinct) == F.lit(0), anything).otherwise(chosen)
 
 
-def _request_keys(requests: DataFrame) -> DataFrame:
-    filters = request_filters(requests)
+# Parts into which the keys with an "any" marker are split when the join shuffles.
+ANY_KEY_PARTS = 64
+
+
+def _request_keys(filters: DataFrame) -> DataFrame:
     codes = filters.select("*", F.explode(_choices(F.col("violation_codes"))).alias("_c"))
     pairs = codes.select("*", F.explode(_choices(F.col("boroughs"))).alias("_b"))
     return pairs.select(
@@ -64,17 +77,89 @@ def _ticket_keys(v: DataFrame) -> DataFrame:
     return daily.select("*", F.inline(variants))
 
 
-def request_location_counts(v: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per valid request, its location groups and ticket counts."""
+def _filter_location_counts(v: DataFrame, filters: DataFrame, broadcast_rows: int) -> DataFrame:
     keys = ["_any_code", "_code", "_any_boro", "_boro"]
-    # The ticket side must stream through the join in many tasks, so the
-    # request side is the one broadcast, after checking its size.
-    matched = _ticket_keys(v).join(broadcast_if_small(_request_keys(requests)), keys)
+    offered, wanted = _ticket_keys(v), _request_keys(filters)
+    if is_small(wanted, broadcast_rows):
+        # The ticket side streams through the join in many tasks.
+        matched = offered.join(F.broadcast(wanted), keys)
+    else:
+        split = F.col("_any_code") | F.col("_any_boro")
+        part = F.pmod(F.xxhash64("issue_date", *LOCATION_KEYS), F.lit(ANY_KEY_PARTS)).cast("int")
+        parts = F.when(split, F.sequence(F.lit(0), F.lit(ANY_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+        matched = offered.withColumn("_part", F.when(split, part).otherwise(F.lit(0))).join(
+            wanted.withColumn("_part", F.explode(parts)), [*keys, "_part"]
+        )
     date_ok = ~F.col("date_filter") | F.col("issue_date").between(F.col("start_day"), F.col("end_day"))
     kept = matched.where(F.coalesce(date_ok, F.lit(False)))
     return kept.groupBy("request_id", *LOCATION_KEYS).agg(F.sum("_rows").cast("long").alias("violation_count"))
 
 
+def request_location_counts(
+    v: DataFrame, requests: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Per valid request, its location groups and ticket counts."""
+    return _filter_location_counts(v, request_filters(requests), broadcast_rows)
+
+
+def request_cost_profile(
+    v: DataFrame, requests: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Per logged request: tickets matched, map locations, and valid requests with the same filter.
+
+    Requests that many users repeat and that match many tickets are the ones
+    worth computing in advance. Each distinct filter is evaluated once, however
+    often it was logged; the order of a list and repeats in it make no
+    difference. An invalid request has null counts.
+    """
+    chosen = ["date_filter", "start_day", "end_day", "violation_codes", "boroughs"]
+    parsed = parse_requests(requests, keep=("violation_codes", "boroughs"))
+    for name in ("violation_codes", "boroughs"):
+        parsed = parsed.withColumn(name, F.array_sort(F.array_distinct(name)))
+    # As text, two filters without dates are equal, which nulls in a join are not.
+    parsed = parsed.withColumn("_filter", F.when(F.col("valid"), F.to_json(F.struct(*chosen))))
+    filters = parsed.where("valid").groupBy("_filter", *chosen).agg(
+        F.min("request_id").alias("request_id"), F.count(F.lit(1)).alias("same_filter_requests")
+    )
+    costs = _filter_location_counts(v, filters, broadcast_rows).groupBy("request_id").agg(
+        F.sum("violation_count").alias("_tickets"), F.count(F.lit(1)).alias("_groups")
+    )
+    profile = filters.join(costs, "request_id", "left").select(
+        "_filter",
+        F.coalesce("_tickets", F.lit(0)).cast("long").alias("matched_tickets"),
+        F.coalesce("_groups", F.lit(0)).cast("long").alias("location_groups"),
+        "same_filter_requests",
+    )
+    return parsed.select("request_id", "_filter").join(profile, "_filter", "left").drop("_filter")
+
+
+def request_captions(requests: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The texts above the map for each logged request: its years, violations and boroughs.
+
+    Lists keep their order and repeats. A code without a definition is called
+    unavailable; an unknown borough gives empty text.
+    """
+    both_dates = given(F.col("start_date")) & given(F.col("end_date"))
+    years = F.concat(
+        F.substring_index("start_date", "-", 1), F.lit(" - "), F.substring_index("end_date", "-", 1)
+    )
+    names = F.create_map(*[F.lit(x) for pair in BOROUGH_NAMES.items() for x in pair])
+    borough = F.transform("boroughs", lambda b: F.when(b.isNull(), "").otherwise(F.coalesce(F.try_element_at(names, b), F.lit(""))))
+    chosen = requests.select("request_id", F.posexplode("violation_codes").alias("_position", "violation_code"))
+    labelled = label_codes(chosen, definitions, F.lit(OPTION_LABEL_FALLBACK))
+    described = labelled.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("_position", "label"))).alias("_labels")
+    )
+    return requests.join(described, "request_id", "left").select(
+        "request_id",
+        F.when(both_dates, years).otherwise(F.lit(ALL_YEARS_CAPTION)).alias("years"),
+        F.coalesce(F.array_join("_labels.label", ", "), F.lit(NOTHING_CHOSEN_CAPTION)).alias("code_descriptions"),
+        F.when(F.size("boroughs") > F.lit(0), F.array_join(borough, ", "))
+        .otherwise(F.lit(NOTHING_CHOSEN_CAPTION))
+        .alias("borough_names"),
+    )
+
+
 def dashboard_batch(v: DataFrame, requests: DataFrame) -> DataFrame:
     """Per logged request: its total and its number of map locations; null when invalid."""
     per_request = request_location_counts(v, requests).groupBy("request_id").agg(

@@ -76,7 +76,6 @@ METER_RECORD_FIELDS = [
     "status",
 ]
 METER_RECORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in METER_RECORD_FIELDS])
-METER_PAGE_BODY_SCHEMA = T.ArrayType(METER_RECORD_SCHEMA)
 
 # Logged dashboard requests with their raw parameters.
 REQUESTS_SCHEMA = T.StructType(
@@ -149,6 +148,9 @@ POINT_TOOLTIP_FIELDS = [
 # Fallback labels when a code has no usable definition.
 COUNT_LABEL_FALLBACK = "Description for code {code} not available."
 OPTION_LABEL_FALLBACK = "Description not available."
+# Captions of a request without both dates, and of an empty list.
+ALL_YEARS_CAPTION = "2015 - 2024"
+NOTHING_CHOSEN_CAPTION = "None"
 
 # The dashboard's record cap on the meter layer.
 METER_RECORD_CAP = 50_000

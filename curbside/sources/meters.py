@@ -1,8 +1,9 @@
 """Decoding raw meter-inventory pages into meter records.
 
-Each page body should be a JSON array of record objects. The body is parsed
-once with ``from_json`` against a declared schema; a body that is truncated,
-not JSON or not an array yields no records and is reported as a bad page.
+Each page body should be a JSON array of record objects. A body that is
+truncated, not JSON, not an array or followed by other text yields no records
+and is reported as a bad page. Each element is decoded on its own, so one that
+is not an object costs a page none of its other records.
 """
 
 from __future__ import annotations
@@ -10,20 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.schema import METER_PAGE_BODY_SCHEMA
+from curbside.schema import METER_RECORD_SCHEMA
 
 RECORD_COLUMNS = ["page_id", "position", "meter_number", "lat", "long"]
 
 
+# Spark's JSON reader takes single quotes and bare NaN by default; JSON has neither.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records`` (array of record structs, null for a bad body) and ``valid``."""
-    parsed = F.from_json("body", METER_PAGE_BODY_SCHEMA)
-    # from_json also accepts a lone object as a one-element array; an array
-    # length is only defined for a real JSON array.
-    is_array = F.json_array_length("body").isNotNull()
-    return pages.withColumn("records", F.when(is_array, parsed)).withColumn(
-        "valid", F.col("records").isNotNull()
-    )
+    """Add ``records`` (array of record structs, null for a bad body) and ``valid``.
+
+    The reader stops at the end of the first JSON value and ignores what
+    follows. The body is therefore read as the first of two elements of an
+    array: only a body that is one whole array leaves the second in its place.
+
+    Coordinates are text as a rule and stay as they are. Numbers without quotes
+    are read as doubles, so 40.70 becomes ``40.7``.
+    """
+    framed = F.concat(F.lit("["), F.col("body"), F.lit(',["end of page"]]'))
+    parts = F.from_json(framed, "array<array<string>>", STRICT_JSON)
+    whole = (F.size(parts) == F.lit(2)) & (F.get(parts, F.lit(1)) == F.array(F.lit("end of page")))
+    elements = F.when(whole, F.get(parts, F.lit(0)))
+    records = F.transform(elements, lambda e: F.from_json(e, METER_RECORD_SCHEMA, STRICT_JSON))
+    return pages.withColumn("records", records).withColumn("valid", F.col("records").isNotNull())
 
 
 def explode_records(parsed: DataFrame, keep: list[str] = ()) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from curbside.functions.dates import given, parse_iso_day
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per request with its effective filter and a validity flag.
 
     Dates apply only when both are given; then each must be a real
     ``YYYY-MM-DD`` calendar day or the request is invalid. Reversed bounds stay
     valid (they match nothing). The meter flag is on only for the exact text
-    ``true``.
+    ``true``. Columns named in ``keep`` are carried along.
     """
     date_filter = given(F.col("start_date")) & given(F.col("end_date"))
     start = F.when(date_filter, parse_iso_day(F.col("start_date")))
@@ -29,15 +29,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.size("boroughs").cast("int").alias("borough_count"),
         F.coalesce(F.col("fetch_api_data") == F.lit("true"), F.lit(False)).alias("include_meters"),
         valid.alias("valid"),
+        *keep,
     )
 
 
 def request_filters(requests: DataFrame) -> DataFrame:
     """Valid requests with the lists they select: ``request_id``, dates, codes, boroughs."""
-    parsed = parse_requests(requests).where("valid")
-    return parsed.join(requests.select("request_id", "violation_codes", "boroughs"), "request_id").select(
-        "request_id", "date_filter", "start_day", "end_day", "violation_codes", "boroughs"
-    )
+    parsed = parse_requests(requests, keep=("violation_codes", "boroughs")).where("valid")
+    return parsed.select("request_id", "date_filter", "start_day", "end_day", "violation_codes", "boroughs")
 
 
 # Reference SQL of request parsing, run by the tests in DuckDB.

@@ -31,14 +31,22 @@ from curbside.schema import LOCATION_KEYS, TICKET_SCHEMA
 from curbside.sources import store
 
 
-def ticket_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Tickets arriving as Parquet files anywhere under ``landing_dir``, oldest files first."""
+# Files that one micro-batch takes at most: enough to keep a cluster busy.
+FILES_PER_BATCH = 1000
+
+
+def ticket_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Tickets arriving as Parquet files, oldest files first.
+
+    ``landing`` is a folder, read with its sub-folders, or a pattern such as
+    ``/data/tickets.parquet*``, which also finds a table stored as one file.
+    """
     return (
         spark.readStream.schema(TICKET_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
+        .parquet(landing)
     )
 
 
@@ -62,7 +70,7 @@ def _run(updates: DataFrame, out_dir: str, checkpoint_dir: str, available_now: b
 
 
 def start_location_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ):
     """Start the running per-location counts; returns the streaming query."""
@@ -75,9 +83,13 @@ def _latest_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LOCATION_KEYS).agg(F.max("violation_count").cast("long").alias("violation_count"))
 
 
-def read_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str | None = None) -> DataFrame:
+def read_location_counts(
+    spark: SparkSession, out_dir: str, snapshot_root: str | None = None, through_batch: int | None = None
+) -> DataFrame:
     """Current running counts: the largest count stored for each group.
 
+    With ``through_batch``, later micro-batches are left out.
+
     With a ``snapshot_root`` written by :func:`compact_location_counts`, only
     batches after the newest snapshot are read besides the snapshot itself.
     """
@@ -87,6 +99,8 @@ def read_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str |
         # Nothing has been written yet.
         empty = T.StructType([TICKET_SCHEMA[k] for k in LOCATION_KEYS] + [T.StructField("violation_count", T.LongType())])
         return spark.createDataFrame([], empty)
+    if through_batch is not None:
+        batches = batches.where(F.col("batch_id") <= F.lit(through_batch))
     if snapshot_root is None:
         return _latest_counts(batches)
     try:
@@ -98,17 +112,31 @@ def read_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str |
     return _latest_counts(snapshot.select(*LOCATION_KEYS, "violation_count").unionByName(later))
 
 
-def compact_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str) -> str:
-    """Publish the current counts, and the last batch they include, as a new snapshot."""
-    batches = spark.read.parquet(out_dir)
-    through = batches.agg(F.max("batch_id")).first()[0]
-    current = read_location_counts(spark, out_dir, snapshot_root).withColumn("through_batch", F.lit(through))
-    return store.publish(current, snapshot_root)
+def last_committed_batch(spark: SparkSession, checkpoint_dir: str) -> int | None:
+    """Number of the newest micro-batch that the stream's checkpoint lists as committed."""
+    try:
+        commits = spark.read.text(f"{checkpoint_dir.rstrip('/')}/commits")
+    except AnalysisException:
+        return None
+    return commits.agg(F.max(F.expr("try_cast(_metadata.file_name AS BIGINT)"))).first()[0]
+
+
+def compact_location_counts(spark: SparkSession, out_dir: str, snapshot_root: str, checkpoint_dir: str) -> str | None:
+    """Publish the counts up to the last committed micro-batch as a new snapshot.
+
+    A batch that is still being written is left out, and so read in full later.
+    Returns None when no batch has been committed yet.
+    """
+    through = last_committed_batch(spark, checkpoint_dir)
+    if through is None:
+        return None
+    current = read_location_counts(spark, out_dir, snapshot_root, through)
+    return store.publish(current.withColumn("through_batch", F.lit(through).cast("long")), snapshot_root)
 
 
 def start_total_records(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, filters: Filters,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ):
     """Start the running dashboard total for one filter; returns the streaming query."""
     stream = filter_combined(ticket_stream(spark, landing_dir, files_per_batch), filters)

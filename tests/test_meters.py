@@ -45,6 +45,21 @@ def test_bad_pages_give_no_records_and_are_quarantined(spark):
     assert quarantine == {(2, None, "bad_page"), (3, None, "bad_page"), (5, 1, "bad_coordinate")}
 
 
+def test_only_one_whole_array_is_a_page(spark):
+    # Deliberately malformed bodies, made up for the test.
+    good = '[{"meter_number": "a", "lat": 40.5, "long": "-73.9"}]'
+    bad = [good + " trailing", good + good, good + "]", good + "," + good, good.replace('"', "'"), '"text"', "", "null"]
+    stray = '[{"meter_number": "b", "lat": "40.1"}, 5, null, {"meter_number": "c"}]'
+    pages = _pages(spark, [good, stray, " " + good + "\n", *bad])
+    records = meter_source.scan_meters(pages).orderBy("page_id", "position").collect()
+    assert [(r.page_id, r.position, r.meter_number) for r in records] == [
+        (1, 1, "a"), (2, 1, "b"), (2, 2, None), (2, 3, None), (2, 4, "c"), (3, 1, "a"),
+    ]
+    assert records[0].lat == "40.5"
+    quarantine = [(r.page_id, r.reason) for r in meters.meter_quarantine(pages).orderBy("page_id").collect()]
+    assert quarantine == [(4 + i, "bad_page") for i in range(len(bad))]
+
+
 def test_lenient_and_strict_casts(spark):
     pages = _pages(spark, [json.dumps([{"lat": "abc", "long": "-73.9"}, {"lat": "\t40.5\n", "long": "NaN"}])])
     records = meter_source.scan_meters(pages)

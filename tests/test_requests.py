@@ -3,6 +3,8 @@ import datetime as dt
 from curbside.plans import requests
 from curbside.schema import REQUESTS_SCHEMA
 from curbside.sources.requests import parse_requests
+from curbside.sources.tables import read_table
+from curbside.sources.tickets import scan_violations
 from tests import golden
 
 NOW = dt.datetime(2024, 1, 1)
@@ -84,3 +86,46 @@ def test_logged_requests_against_brute_force(spark, tables):
         use_dates = bool(start) and bool(end)
         req = (start if use_dates else None, end if use_dates else None, r.violation_codes, r.boroughs, None)
         assert got[r.request_id] == brute_force(v_rows, req), r.request_id
+
+
+def test_shuffled_and_broadcast_requests_agree(spark, tables):
+    v = scan_violations(read_table(spark, tables, "parking_tickets"))
+    reqs = read_table(spark, tables, "dashboard_requests")
+    broadcast = requests.request_location_counts(v, reqs)
+    shuffled = requests.request_location_counts(v, reqs, broadcast_rows=0)
+    assert shuffled.count() == broadcast.count()
+    assert shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_cost_profile_groups_equal_filters(spark, tables):
+    v = scan_violations(read_table(spark, tables, "parking_tickets"))
+    reqs = logged(spark, [
+        ("2016-01-01", "2018-12-31", ["21", "16"], ["M"], "true"),
+        ("2016-01-01", "2018-12-31", ["16", "21", "21"], ["M"], None),
+        ("2016-01-01", "2018-12-31", ["16", "21", None], ["M"], None),
+        (None, "2018-12-31", [], [], None),
+        ("", None, [], [], "false"),
+        ("2019-02-30", "2020-01-01", [], [], None),
+        ("2018-01-01", "2016-01-01", [], [], None),
+        (None, None, [None], [], None),
+    ])
+    got = {r.request_id: tuple(r)[1:] for r in requests.request_cost_profile(v, reqs).collect()}
+    batch = {r.request_id: (r.total_records, r.location_groups) for r in requests.dashboard_batch(v, reqs).collect()}
+    assert {i: r[:2] for i, r in got.items()} == batch
+    assert [got[i][2] for i in range(8)] == [2, 2, 1, 2, 2, None, 1, 1]
+    assert got[3][0] > 0 and got[6][:2] == (0, 0) and got[7][:2] == (0, 0)
+
+
+def test_captions(spark):
+    feed = spark.createDataFrame(
+        [("21", "Street cleaning", 2), ("21", "Later text", 5), ("16", None, 1), ("16", "Later text", 3)],
+        "code string, definition string, source_order int",
+    )
+    reqs = logged(spark, [
+        ("2016-01-01", "2018", ["21", "16", "21", None], ["q", "M", None, "BX"], None),
+        ("", "2018-01-01", [], [], None),
+    ])
+    got = {r.request_id: tuple(r)[1:] for r in requests.request_captions(reqs, feed).collect()}
+    missing = "Description not available."
+    assert got[0] == ("2016 - 2018", f"Street cleaning, {missing}, Street cleaning, {missing}", ", Manhattan, , Bronx")
+    assert got[1] == ("2015 - 2024", "None", "None")
