@@ -76,14 +76,31 @@ def _chain(odds: np.ndarray, first: np.ndarray, step: np.ndarray, start: float)
     return out.T.reshape(-1)[:n]
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, step: np.ndarray, start: float) -> np.ndarray:
-    """Each token's chance of tag 1. ``scores`` are log odds; ``step[i, j]`` weighs tag j after tag i."""
+def _forward_backward(
+    scores: np.ndarray, first: np.ndarray, step: np.ndarray, start: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's chance of tag 1, and the messages that reach it from both sides, its own odds included."""
     odds = np.exp(np.clip(scores, -30, 30))
     last = np.concatenate((first[1:], [True]))
     forward = _chain(odds, first, step, start)
     backward = _chain(odds[::-1], last[::-1], step.T, 1.0)[::-1]
     both = forward * backward / odds
-    return both / (1 + both)
+    return both / (1 + both), forward, backward
+
+
+def marginals(scores: np.ndarray, first: np.ndarray, step: np.ndarray, start: float) -> np.ndarray:
+    """Each token's chance of tag 1. ``scores`` are log odds; ``step[i, j]`` weighs tag j after tag i."""
+    return _forward_backward(scores, first, step, start)[0]
+
+
+def expected_steps(forward: np.ndarray, backward: np.ndarray, first: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """How often tag j is expected to follow tag i, over all neighbouring tokens of all chains."""
+    after = ~first[1:]
+    before, ahead = forward[:-1][after], backward[1:][after]
+    pairs = np.stack((
+        np.full(len(before), step[0, 0]), step[0, 1] * ahead, step[1, 0] * before, step[1, 1] * before * ahead
+    ))
+    return (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
 
 
 @dataclass
@@ -198,20 +215,17 @@ def _climb(tagger: Tagger, coded: Coded, tokens: np.ndarray, tags: np.ndarray, f
     weights, speed = np.zeros(len(coded.names)), np.full(len(coded.names), 1e-2)
     bias, moves = -3.0, np.zeros((2, 2))
     n, after = len(tokens), ~first[1:]
+    t, u = tags[:-1][after], tags[1:][after]
+    seen = np.array([[((1 - t) * (1 - u)).sum(), ((1 - t) * u).sum()], [(t * (1 - u)).sum(), (t * u).sum()]])
     for _ in range(FIT_ROUNDS):
         scores = (bias + weights[of_feature].sum(axis=1))[of_word]
-        chances = marginals(scores, first, np.exp(moves), 1.0)
+        chances, forward, backward = _forward_backward(scores, first, np.exp(moves), 1.0)
         error = np.bincount(of_word, tags - chances, len(unique))
         slope = np.bincount(of_feature.ravel(), np.repeat(error, 4), len(weights)) - 0.1 * weights
         speed += slope**2
         weights += 0.5 * slope / np.sqrt(speed)
         bias += 2 * error.sum() / n
-        # Expected pairs of tags, taken from neighbouring marginals.
-        p, q = chances[:-1][after], chances[1:][after]
-        t, u = tags[:-1][after], tags[1:][after]
-        seen = np.array([[((1 - t) * (1 - u)).sum(), ((1 - t) * u).sum()], [(t * (1 - u)).sum(), (t * u).sum()]])
-        expected = np.array([[((1 - p) * (1 - q)).sum(), ((1 - p) * q).sum()], [(p * (1 - q)).sum(), (p * q).sum()]])
-        moves += (seen - expected) / n
+        moves += (seen - expected_steps(forward, backward, first, np.exp(moves))) / n
     tagger.weights = {name: float(weights[k]) for name, k in coded.names.items() if abs(weights[k]) > 1e-2}
     tagger.bias, tagger.step = float(bias), np.exp(moves)
 
