@@ -27,6 +27,9 @@ BRANCHES = 12
 LEAF_VECTORS = 150
 TRIED_QUERIES = 300
 TILE_ROWS = 4000
+# Queries of a tile that are compared at once, and how far rounding may move a cosine.
+TILE_QUERIES = 128
+ROUNDING = 1e-12
 # One row in so many is a query of the registered search.
 ASKED = 50
 
@@ -132,17 +135,22 @@ def _search_tiles(nearest: int):
             return pd.DataFrame(columns=columns)
         vectors, queries = _stack(rows["embedding"]), _stack(asked["embedding"])
         norms, asked_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
-        near = (queries / asked_norms[:, None]) @ (vectors / norms[:, None]).T
         ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
-        near[query_ids[:, None] == ids[None, :]] = -2
-        # A few more than asked for: rounding may order equal vectors wrongly here.
-        keep = min(nearest + 3, len(ids))
-        found = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
-        q, v = np.repeat(np.arange(len(queries)), keep), found.ravel()
-        q, v = q[near[q, v] > -2], v[near[q, v] > -2]
-        # Row by row, equal vectors get equal scores wherever they lie.
-        exact = (queries[q] * vectors[v]).sum(axis=1) / (asked_norms[q] * norms[v])
-        return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[v], "score": exact})
+        units, last = (vectors / norms[:, None]).T, len(ids) - min(nearest, len(ids))
+        found = []
+        for at in range(0, len(queries), TILE_QUERIES):
+            own = slice(at, at + TILE_QUERIES)
+            near = (queries[own] / asked_norms[own, None]) @ units
+            near[query_ids[own, None] == ids[None, :]] = -2
+            # All that tie with the last place are scored again: ids decide among them.
+            least = np.partition(near, last, axis=1)[:, last] - ROUNDING
+            q, v = np.nonzero(near >= np.maximum(least, -1.5)[:, None])
+            q += at
+            # Row by row, equal vectors get equal scores wherever they lie.
+            exact = (queries[q] * vectors[v]).sum(axis=1) / (asked_norms[q] * norms[v])
+            found.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[v], "score": exact}))
+        best = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return best.groupby("query_id").head(nearest)
 
     return searched
 

@@ -49,14 +49,19 @@ def test_marginals_equal_those_of_all_taggings():
     random_numbers = np.random.default_rng(1)
     scores, step = random_numbers.normal(size=5), np.exp(random_numbers.normal(size=(2, 2)))
     first = np.array([True, False, False, True, False])
-    expected = []
+    expected, steps = [], np.zeros((2, 2))
     for own in (scores[:3], scores[3:]):
-        total, tagged = 0, np.zeros(len(own))
+        total, tagged, followed = 0, np.zeros(len(own)), np.zeros((2, 2))
         for tags in itertools.product((0, 1), repeat=len(own)):
             weight = math.exp(sum(s for s, t in zip(own, tags) if t)) * math.prod(step[a, b] for a, b in zip(tags, tags[1:]))
             total, tagged = total + weight, tagged + weight * np.array(tags)
+            for pair in zip(tags, tags[1:]):
+                followed[pair] += weight
         expected += (tagged / total).tolist()
-    assert np.allclose(toxicity.marginals(scores, first, step, 1.0), expected)
+        steps += followed / total
+    chances, forward, backward = toxicity._forward_backward(scores, first, step, 1.0)
+    assert np.allclose(chances, expected)
+    assert np.allclose(toxicity.expected_steps(forward, backward, first, step), steps)
 
 
 def test_toxic_texts_are_told_from_clean_ones(spark, odd_documents):
@@ -214,6 +219,16 @@ def test_neighbours_are_exact_on_a_small_table(spark):
     assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_ties_of_neighbours_go_to_the_smaller_id(spark):
+    r = np.random.default_rng(8)
+    # One query, two nearer vectors, and a dozen that point the same way at different lengths.
+    rows = [(0, [1.0, 0.0, 0.0]), (90, [1.0, 0.1, 0.0]), (91, [1.0, 0.2, 0.0])]
+    rows += [(int(i), [2.0**k, 2.0**k, 0.0]) for k, i in enumerate(r.permutation(np.arange(1, 13)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.search(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(x.rank, x.vec_id) for x in got] == [(1, 90), (2, 91), (3, 1), (4, 2), (5, 3)]
+
+
 def test_simhash_of_short_texts():
     assert near_copies.simhash("") == near_copies.simhash(" \n\t") == 0
     assert near_copies.simhash("A  b\tC d") == near_copies.simhash("a b c d") != near_copies.simhash("a b c e")
