@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Enough fraction digits to reproduce any double of ordinary magnitude.
-_MAX_FRACTION_DIGITS = 17
+# Every double reads back from at most this many significant digits.
+_SIGNIFICANT_DIGITS = 17
 
 
 def shortest_decimal(value: Column) -> Column:
@@ -15,16 +15,19 @@ def shortest_decimal(value: Column) -> Column:
     ``40.74217`` prints as ``40.74217`` and ``0.0`` as ``0.0``; no exponent is
     used. For magnitudes in [0.001, 10^7) Spark's own text of a double is
     already that shortest plain form, which covers every coordinate. Other
-    values try 1, 2, ... fraction digits in order and keep the first that
-    reads back equal; values too small for the search fall back to Spark's text.
+    values try 1, 2, ... significant digits in order; the first that read back
+    equal say how many fraction digits the plain form needs.
     """
     size = F.abs(value)
     plain = (size >= F.lit(1e-3)) & (size < F.lit(1e7))
-    candidates = []
-    for digits in range(1, _MAX_FRACTION_DIGITS + 1):
-        text = F.format_string(f"%.{digits}f", value)
-        candidates.append(F.when(text.cast("double") == value, text))
-    return F.when(plain, value.cast("string")).otherwise(F.coalesce(*candidates, value.cast("string")))
+    as_is = plain | (value == 0) | F.isnan(value) | (size == F.lit(float("inf")))
+    fractions = []
+    for digits in range(_SIGNIFICANT_DIGITS):
+        text = F.format_string(f"%.{digits}e", value)
+        exponent = F.substring_index(text, "e", -1).cast("int")
+        fractions.append(F.when(text.cast("double") == value, F.lit(digits) - exponent))
+    layout = F.concat(F.lit("%."), F.greatest(F.coalesce(*fractions), F.lit(1)).cast("string"), F.lit("f"))
+    return F.when(as_is, value.cast("string")).otherwise(F.call_function("format_string", layout, value))
 
 
 def two_decimals(value: Column) -> Column:

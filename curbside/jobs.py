@@ -17,12 +17,12 @@ from curbside import session
 from curbside.operators import categories, filters, layers, locations, meters, quality, stats
 from curbside.operators.filters import FLAGSHIP
 from curbside.plans import dashboard, exports, merge, meter_layer, requests
-from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS
+from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS, TICKET_SCHEMA
 from curbside.sources import meters as meter_source
 from curbside.sources import store
 from curbside.sources import tickets as ticket_source
 from curbside.sources.requests import parse_requests as parse_request_filters
-from curbside.sources.tables import read_table, table_path
+from curbside.sources.tables import check_every_file, read_table, table_path
 from curbside.streaming import counts
 
 
@@ -414,10 +414,14 @@ def dashboard_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load tickets into a year-partitioned store; per-year row counts of what was written."""
-    root = session.work_dir(spark, "ticket_store")
-    ticket_source.ingest_tickets(_tickets(spark, tables_dir), root)
-    written = ticket_source.read_ticket_store(spark, root)
+    """Load tickets into a year-partitioned store; per-year row counts of what was written.
+
+    Each folder of tables has one store, so loading it again replaces what the
+    store holds.
+    """
+    check_every_file(spark, table_path(tables_dir, "parking_tickets"), TICKET_SCHEMA)
+    root = session.store_dir(spark, "ticket_store", tables_dir)
+    written = spark.read.parquet(ticket_source.ingest_tickets(_tickets(spark, tables_dir), root))
     geocoded = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return written.groupBy(F.col("issue_year").cast("int").alias("issue_year")).agg(
         F.count(F.lit(1)).alias("row_count"), F.count(F.when(geocoded, True)).alias("geocoded_count")

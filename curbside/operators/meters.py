@@ -39,6 +39,13 @@ def meters_limit(pages: DataFrame, n: int | None = None) -> DataFrame:
     return records.where(F.col("position") <= F.col("_take")).drop("_take")
 
 
+def records_cut(pages: DataFrame, n: int | None) -> DataFrame:
+    """One row: how many meter records a cap of ``n`` leaves out; 0 without a cap."""
+    total = F.coalesce(F.sum(F.size("records")), F.lit(0)).cast("long")
+    cut = F.lit(0).cast("long") if n is None else F.greatest(total - F.lit(n), F.lit(0).cast("long"))
+    return parse_pages(pages).where("valid").agg(cut.alias("records_cut"))
+
+
 def meters_cast(records: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ``lat`` and ``long`` text into ``latitude`` and ``longitude`` doubles.
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators.meters import meter_points, meter_quarantine, meter_tooltip
+from curbside.operators.meters import meter_points, meter_quarantine, meter_tooltip, records_cut
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +20,8 @@ def load_meter_layer(
 
     Pages that are not JSON arrays and records with unparseable coordinates
     go to ``out_dir/quarantine``; unparseable coordinates are kept out of the
-    layer, never fatal. The layer goes to ``out_dir/layer`` and its meter
-    count to ``out_dir/summary``.
+    layer, never fatal. The layer goes to ``out_dir/layer``; its meter count
+    and the number of records beyond the cap go to ``out_dir/summary``.
     """
     out = out_dir.rstrip("/")
     meter_quarantine(pages).write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -29,6 +29,8 @@ def load_meter_layer(
     layer.write.mode("errorifexists").parquet(f"{out}/layer")
     written = spark.read.parquet(f"{out}/layer")
     kept = written.count()
-    spark.createDataFrame([(kept,)], "meter_count long").write.mode("errorifexists").parquet(f"{out}/summary")
-    log.info("meter layer: %d meters kept", kept)
+    cut = 0 if n is None else records_cut(pages, n).first()["records_cut"]
+    summary = spark.createDataFrame([(kept, cut)], "meter_count long, records_cut long")
+    summary.write.mode("errorifexists").parquet(f"{out}/summary")
+    log.info("meter layer: %d meters kept, %d records beyond the cap", kept, cut)
     return written

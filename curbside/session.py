@@ -62,3 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/curbside/{name}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared checkpoint folder that holds a store of ``source``, the same in every run."""
+    return f"{checkpoint_root(spark)}/curbside/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex}"

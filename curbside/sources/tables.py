@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.schema import TABLE_SCHEMAS
@@ -43,13 +48,36 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 def read_checked(spark: SparkSession, path: str, declared: T.StructType, what: str | None = None) -> DataFrame:
     """Read Parquet at ``path`` as exactly the declared columns.
 
-    The footer schema is compared with the declaration first, so a renamed or
-    re-typed column fails the job instead of silently reading as null.
+    The schema merged from all files' footers is compared with the declaration
+    first, so a column that no file has, or that any file types differently,
+    fails the job. :func:`check_every_file` also finds columns that only some
+    files lack.
     """
-    check_schema(spark.read.parquet(path).schema, declared, what or path)
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{what or path}: files differ in the type of a column") from error
+    check_schema(found, declared, what or path)
     return spark.read.schema(declared).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Raise SchemaMismatch if any file of the Parquet table at ``path`` lacks a declared column.
+
+    A column that a file lacks reads as null throughout. One aggregation over
+    the table finds the files with such a column, and only their own footers
+    are then looked at. Meant for loading new files, once.
+    """
+    counts = read_checked(spark, path, declared).groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        *[F.count(c).alias(c) for c in declared.names]
+    )
+    for row in counts.where(F.least(*declared.names) == 0).select("file").toLocalIterator():
+        file = unquote(row["file"])
+        check_schema(spark.read.parquet(file).schema, declared, file)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -61,6 +61,15 @@ def test_shortest_decimal_reads_back(spark, value):
         assert text == expected
 
 
+def test_tiny_and_huge_numbers_print_without_exponent(spark):
+    expected = {
+        0.00012345678901234567: "0.00012345678901234567", -2.5e-9: "-0.0000000025", 1e22: "1" + "0" * 22 + ".0",
+        5e-324: "0." + "0" * 323 + "5", 123456789.125: "123456789.125", 0.0: "0.0",
+    }
+    rows = spark.createDataFrame([(v,) for v in expected], "v double").select("v", shortest_decimal(F.col("v")).alias("t"))
+    assert {r.v: r.t for r in rows.collect()} == expected
+
+
 def test_overlay_adds_meters_only_for_exact_true(spark):
     counts = locations.location_counts(golden.violations(spark))
     points = layers.project_map_points(counts)

@@ -13,6 +13,16 @@ def test_count_keeps_repeats_and_follows_the_cap(spark):
     pages = golden.meter_pages(spark)
     assert meters.meter_count(meters.meter_points(pages)).first()[0] == 2
     assert meters.meter_count(meters.meter_points(pages, n=3)).first()[0] == 1
+    total = meters.meters_limit(pages).count()
+    assert [meters.records_cut(pages, n).first()[0] for n in (None, 3, total, total + 1)] == [0, total - 3, 0, 0]
+
+
+def test_records_beyond_fifty_thousand_stay_unless_capped(spark):
+    body = json.dumps([{"meter_number": "m", "lat": "40.5", "long": "-73.9"}] * 501)
+    pages = _pages(spark, [body] * 100)
+    assert meters.meters_limit(pages).count() == 50_100
+    assert meters.meters_limit(pages, 50_000).count() == 50_000
+    assert meters.records_cut(pages, 50_000).first()[0] == 100
 
 
 def test_tooltip_rounds_only_the_text(spark):
