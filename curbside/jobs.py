@@ -4,8 +4,8 @@ Each job takes a session and the folder that holds ``parking_tickets``,
 ``code_feed``, ``code_labels``, ``meter_pages`` and ``dashboard_requests``
 (one ``<name>.parquet`` each), reads what it needs against the declared
 schemas, and returns the job's result as a DataFrame. Jobs that write stores
-or exports put them in a new folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``) and return what they wrote, read back.
+or exports put them under the session's shared checkpoint folder
+(``spark.checkpoint.dir``) and return what they wrote, read back.
 """
 
 from __future__ import annotations
