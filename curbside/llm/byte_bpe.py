@@ -86,6 +86,7 @@ class Codec:
         self.bytes_of = dict(zip(self.ids, self.tokens))
         self.hash = PerfectHash(self.tokens)
         self.pieces = regex.compile(pattern).findall
+        self.spans = regex.compile(r" (?=\S)").split
         self.known: dict[str, bytes] = {}
         self.known_chars = 0
 
@@ -128,13 +129,11 @@ class Codec:
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers.
 
-        The pattern never reaches across a single space: the space belongs to
-        what follows. So a text without double spaces is cut at its spaces, and
-        spans seen before are not encoded again.
+        A space before a character that is not white space begins a piece, also
+        at the end of a run of white space. So a text is cut there and nowhere
+        else, and spans seen before are not encoded again.
         """
-        if "  " in text:
-            return self.encode_span(text)
-        first, *rest = text.split(" ")
+        first, *rest = self.spans(text)
         known = self.known
         for span in set(rest).difference(known):
             known[span] = self.encode_span(" " + span)

@@ -112,12 +112,14 @@ def test_bpe_encodes_as_the_public_library_and_decodes_back(spark, odd_documents
         codec = byte_bpe.Codec(file.read())
     known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
     r = random.Random(2)
-    parts = ["a", "the", " ", "  ", "\n", "é", "中", "12", "!?", "'ll", "\t ", "<|endoftext|>", "́"]
+    parts = ["a", "the", " ", "  ", "\n", "é", "中", "12", "!?", "'ll", "\t ", "<|endoftext|>", "́", "\u00a0", " \u00a0 \u00a0"]
     for _ in range(2000):
         text = "".join(r.choices(parts, k=r.randrange(12)))
         ids = codec.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == known.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
+    ids = np.frombuffer(codec.encode("price \u00a0 \u00a0 10 euros"), "<u4").tolist()
+    assert ids == [20888, 11504, 838, 21138]
     rows = odd_documents.select(F.coalesce("text", F.lit("")).alias("text"), byte_bpe.encode(spark, F.col("text")).alias("ids"))
     rows = rows.select("text", byte_bpe.decode(spark, F.col("ids")).cast("string").alias("back"))
     assert rows.where("text != back").count() == 0
