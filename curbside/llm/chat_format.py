@@ -9,19 +9,52 @@ left is rendered.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import tables
 
-# A conversation is handled in parts of so many turn numbers, so that a single
-# endless conversation is spread over tasks.
+# A conversation is handled in parts of so many turns, so that a single endless
+# conversation is spread over tasks.
 PART_TURNS = 1000
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def _part() -> Column:
-    return F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).cast("long").alias("part")
+def _same(*pairs: tuple[str, str]) -> Column:
+    return reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(b)) for a, b in pairs])
+
+
+def ordered(turns: DataFrame) -> DataFrame:
+    """Each different turn once, with ``row``, which rises in order of conversation, number, role and text.
+
+    ``block`` tells which stretch of that order a row is in; rows of a block are
+    numbered without gaps.
+    """
+    columns = ["conv_id", "turn", "role", "text"]
+    rows = turns.select(*columns).distinct().orderBy(*columns).withColumn("row", F.monotonically_increasing_id())
+    return tables.kept(rows, "turns").withColumn("block", F.shiftright("row", 33))
+
+
+def block_starts(rows: DataFrame) -> DataFrame:
+    """For each ``of_conv`` and ``of_block``, what to add to ``row`` for the turn's position in its conversation.
+
+    Blocks are counted and then put in a row, so no conversation is numbered in one task.
+    """
+    counts = rows.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
+    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        F.col("conv_id").alias("of_conv"),
+        F.col("block").alias("of_block"),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first_row")).alias("shift"),
+    )
+
+
+def in_parts(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows whose block is among ``starts``, with the ``part`` of the conversation that they belong to."""
+    part = F.floor((F.col("row") + F.col("shift")) / PART_TURNS).cast("long").alias("part")
+    return rows.join(starts, _same(("conv_id", "of_conv"), ("block", "of_block"))).select(*rows.columns, part)
 
 
 def _turn_hash(seed: int) -> Column:
@@ -31,16 +64,18 @@ def _turn_hash(seed: int) -> Column:
 
 
 def snapshots(turns: DataFrame) -> DataFrame:
-    """The ``conv_id`` and ``part`` of each conversation that is the start of a longer one.
+    """The id, as ``snapshot``, of each conversation that is the start of a longer one.
 
-    A rolled hash is the exclusive or of the hashes of all turns so far. Each
-    covers the turn's number, so their order counts.
+    ``turns`` are different turns in parts. A rolled hash is the exclusive or of
+    the hashes of all turns up to a number. Each covers the turn's number, so
+    their order counts.
     """
-    hashed = turns.select(
-        "conv_id", _part(), "turn", _turn_hash(1).alias("a"), _turn_hash(2).alias("b")
-    ).distinct()
+    hashed = turns.select("conv_id", "part", "turn", _turn_hash(1).alias("a"), _turn_hash(2).alias("b"))
+    # In a struct, a null number is told from the lack of a next part.
+    number = F.struct("turn")
     parts = hashed.groupBy("conv_id", "part").agg(
-        F.bit_xor("a").alias("part_a"), F.bit_xor("b").alias("part_b"), F.max("turn").alias("last_turn")
+        F.bit_xor("a").alias("part_a"), F.bit_xor("b").alias("part_b"),
+        F.min(number).alias("first_turn"), F.max("turn").alias("last_turn"),
     )
     whole = Window.partitionBy("conv_id")
     before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,23 +86,26 @@ def snapshots(turns: DataFrame) -> DataFrame:
         F.coalesce(F.bit_xor("part_b").over(before), F.lit(0)).alias("before_b"),
         F.bit_xor("part_a").over(whole).alias("full_a"),
         F.bit_xor("part_b").over(whole).alias("full_b"),
+        F.lead("first_turn").over(whole.orderBy("part")).alias("next_turn"),
         F.max("last_turn").over(whole).alias("end_turn"),
     )
     so_far = Window.partitionBy("conv_id", "part").orderBy("turn")
     rolled = hashed.select(
         "conv_id", "part", "turn", F.bit_xor("a").over(so_far).alias("a"), F.bit_xor("b").over(so_far).alias("b")
     )
-    same_part = F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("part") == F.col("of_part"))
     prefixes = (
-        rolled.join(parts, same_part)
+        rolled.join(parts, _same(("conv_id", "of_conv"), ("part", "of_part")))
         .where(F.coalesce(F.col("turn") < F.col("end_turn"), F.col("end_turn").isNotNull()))
+        # Turns of one number count together, also when the next part has more of them.
+        .where(~number.eqNullSafe(F.col("next_turn")))
         .select(
             F.col("a").bitwiseXOR(F.col("before_a")).alias("full_a"),
             F.col("b").bitwiseXOR(F.col("before_b")).alias("full_b"),
         )
         .distinct()
     )
-    return parts.join(prefixes, ["full_a", "full_b"], "left_semi").select("of_conv", "of_part")
+    whole_ones = parts.where(F.col("of_part") == 0)
+    return whole_ones.join(prefixes, ["full_a", "full_b"], "left_semi").select(F.col("of_conv").alias("snapshot"))
 
 
 def render_conversations(turns: DataFrame, start: str = START, end: str = END) -> DataFrame:
@@ -75,17 +113,17 @@ def render_conversations(turns: DataFrame, start: str = START, end: str = END) -
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    - Turns go by number, then role, then text; null numbers come first, as part -1.
+    - Turns go by number, then role, then text; null numbers come first.
     - A turn logged twice with the same content counts once.
     - Equal conversations under different ids all stay: none is longer.
     - Turns without a conversation id form one conversation with a null id.
     - Null roles and texts are rendered empty.
-    - Part 0 is the whole conversation unless turn numbers pass the part size.
+    - Part 0 is the whole conversation unless it has more turns than the part size.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    found = snapshots(turns)
-    here = F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("part") == F.col("of_part"))
-    kept = turns.select("*", _part()).join(found, here, "left_anti")
+    rows = ordered(turns)
+    starts = block_starts(rows)
+    found = snapshots(in_parts(rows, starts))
+    kept = in_parts(rows, starts.join(found, _same(("of_conv", "snapshot")), "left_anti"))
     rendered = F.transform(
         F.sort_array("turns"),
         lambda t: F.concat(
@@ -95,7 +133,7 @@ def render_conversations(turns: DataFrame, start: str = START, end: str = END) -
     )
     return (
         kept.groupBy("conv_id", "part")
-        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+        .agg(F.collect_list(F.struct("turn", "role", "text")).alias("turns"))
         .select("conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.concat_ws("", rendered).alias("text"))
     )
 

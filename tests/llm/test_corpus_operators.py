@@ -45,6 +45,24 @@ def test_long_conversations_are_compared_across_parts(spark):
     assert [(r.conv_id, r.part, r.n_turns) for r in got] == [(1, 0, 1000), (1, 1, 1000), (1, 2, 500)]
 
 
+def test_parts_hold_equally_many_turns_whatever_their_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "PART_TURNS", 10)
+    # Made-up chat turns: 35 without id and number, 25 of one number, and three far apart, logged twice.
+    rows = [(None, None, "user", f"{i:02}") for i in range(35)] + [(1, 5, "user", f"{i:02}") for i in range(25)]
+    rows += [(2, t, "user", "far") for t in (7, 10**6, 10**12)] * 2
+    # Half the turns of a number are no start of a conversation; all turns up to a number are.
+    rows += [(3, 5, "user", f"{i:02}") for i in range(10)]
+    rows += [(4, 5, "user", f"{i:02}") for i in range(25)] + [(4, 6, "user", "more")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    got = chat_format.render_conversations(turns).collect()
+    sizes = {(r.conv_id, r.part): r.n_turns for r in got}
+    assert sizes == {
+        (None, 0): 10, (None, 1): 10, (None, 2): 10, (None, 3): 5, (2, 0): 3, (3, 0): 10, (4, 0): 10, (4, 1): 10, (4, 2): 6
+    }
+    texts = "".join(r.text for r in sorted((r for r in got if r.conv_id is None), key=lambda r: r.part))
+    assert texts == "".join(f"<|im_start|>user\n{i:02}<|im_end|>\n" for i in range(35))
+
+
 def test_marginals_equal_those_of_all_taggings():
     random_numbers = np.random.default_rng(1)
     scores, step = random_numbers.normal(size=5), np.exp(random_numbers.normal(size=(2, 2)))
