@@ -10,6 +10,7 @@ being toxic, and a logistic curve over their sum and peak gives the document's.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -179,6 +180,24 @@ def telling_features(coded: Coded, toxic: np.ndarray) -> np.ndarray:
     return (own > 0.8) & (gain > np.log(20 * max(1, (n + clean > 0).sum())))
 
 
+def covering(stretches: list[tuple[int, int]], marked: list[set[int]], wanted: int) -> list[tuple[int, int]]:
+    """Choose among stretches, given by text and place, so that every marked word is in one of them.
+
+    What room is left goes to the texts in turn, one stretch each, in a random order.
+    """
+    shuffled = np.random.default_rng(0).permutation(len(stretches))
+    earlier = Counter()
+    rounds = []
+    for text, _ in stretches:
+        rounds.append(earlier[text])
+        earlier[text] += 1
+    seen, needed, others = set(), [], []
+    for k in sorted(range(len(stretches)), key=lambda k: (rounds[k], shuffled[k])):
+        (others if marked[k] <= seen else needed).append(k)
+        seen |= marked[k]
+    return [stretches[k] for k in sorted(needed + others[: max(0, wanted - len(needed))])]
+
+
 def fit(texts: list[str], toxic: list[int]) -> Tagger:
     """Fit a tagger to whole texts with labels 0 and 1. Without both labels it calls nothing toxic."""
     labels = np.array(toxic, int)
@@ -188,11 +207,13 @@ def fit(texts: list[str], toxic: list[int]) -> Tagger:
     coded = Coded(texts)
     told = telling_features(coded, labels)[coded.features[:, :3]].any(axis=1)
     marked = [told[words] & bool(label) for words, label in zip(coded.texts, labels)]
-    # Stretches with toxic tokens first, then as many others as there is room for, spread over the sample.
+    # Stretches with toxic tokens first, then as many others as there is room for, both spread over the sample.
     spans = [(d, i) for d, words in enumerate(coded.texts) for i in range(0, len(words), STRETCH_TOKENS)]
-    hit = [s for s in spans if marked[s[0]][s[1] : s[1] + STRETCH_TOKENS].any()][: STRETCHES // 2]
+    hit = [s for s in spans if marked[s[0]][s[1] : s[1] + STRETCH_TOKENS].any()]
+    toxic_words = [set(coded.texts[d][i : i + STRETCH_TOKENS][marked[d][i : i + STRETCH_TOKENS]].tolist()) for d, i in hit]
+    hit = covering(hit, toxic_words, STRETCHES // 2)
     rest = [s for s in spans if not labels[s[0]]]
-    spans = hit + rest[:: max(1, len(rest) // (STRETCHES - len(hit)))]
+    spans = hit + rest[:: max(1, len(rest) // max(STRETCHES // 2, STRETCHES - len(hit)))]
     if spans:
         tokens = [coded.texts[d][i : i + STRETCH_TOKENS] for d, i in spans]
         first = np.zeros(sum(map(len, tokens)), bool)

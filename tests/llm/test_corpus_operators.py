@@ -97,6 +97,17 @@ def test_toxic_texts_are_told_from_clean_ones(spark, odd_documents):
     assert toxicity.without_toxic(odd_documents.limit(0), labels).count() == 0
 
 
+def test_toxic_words_of_late_texts_are_learnt(monkeypatch):
+    monkeypatch.setattr(toxicity, "STRETCHES", 60)
+    r = random.Random(7)
+    plain = ["".join(r.choices("abcdefgh", k=6)) for _ in range(300)]
+    toxic = [" ".join(r.choices(plain, k=20) + ["grubble" if i < 200 else "snorfix"]) for i in range(240)]
+    clean = [" ".join(r.choices(plain, k=20)) for _ in range(400)]
+    tagger = toxicity.fit(toxic + clean, [1] * len(toxic) + [0] * len(clean))
+    assert tagger.weights.get("snorfix", 0) > 0
+    assert (tagger.score(*tagger.tag(toxic[200:])) >= 0.5).mean() > 0.9
+
+
 def test_patterns_hold_exactly_the_demand():
     demand = {7: 40, 12: 33, 30: 21, 33: 5, 64: 2}
     bins = cutting_stock.plan(demand, 64)
