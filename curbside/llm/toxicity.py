@@ -276,7 +276,9 @@ def fit_documents(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_
     )
     rows = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+        .join(F.broadcast(chosen), "doc_id")
+        # One text for each id, however often the id is repeated.
+        .groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
     )
     return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
 

@@ -97,6 +97,15 @@ def test_toxic_texts_are_told_from_clean_ones(spark, odd_documents):
     assert toxicity.without_toxic(odd_documents.limit(0), labels).count() == 0
 
 
+def test_a_repeated_document_is_learnt_from_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: list(zip(texts, toxic)))
+    documents = spark.range(300).select((F.col("id") % 3).alias("doc_id"), F.format_string("text %03d", "id").alias("text"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3)], "doc_id long, toxic int")
+    learnt = toxicity.fit_documents(documents, labels)
+    ids = [r.doc_id for r in labels.where(~toxicity.held_out(F.col("doc_id"))).orderBy("doc_id").collect()]
+    assert ids and learnt == [(f"text {297 + i}", i % 2) for i in ids]
+
+
 def test_toxic_words_of_late_texts_are_learnt(monkeypatch):
     monkeypatch.setattr(toxicity, "STRETCHES", 60)
     r = random.Random(7)
