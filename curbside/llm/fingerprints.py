@@ -23,6 +23,9 @@ BLOCKS = 4
 LONGEST_WORD = 15
 # Documents that are put in order together; bands of them are then chained.
 BAND_ROWS = 1000
+# Beyond so many bands, they get longer instead. Their borders come from a sample of so many rows for each.
+MOST_BANDS = 2000
+BORDER_ROWS = 20
 # A search asks for every document whose id is divisible by this.
 ASKED = 100
 
@@ -114,38 +117,56 @@ def search(asked: DataFrame, prints: DataFrame, radius: int = RADIUS, blocks: in
     )
 
 
+def _band(rows: DataFrame, key: str) -> Column:
+    """Number of the band that a row is in, by borders that leave about equally many rows in each band."""
+    total = rows.count()
+    bands = min(max(1, total // BAND_ROWS), MOST_BANDS)
+    sample = rows.select(key).sample(min(1.0, bands * BORDER_ROWS / max(1, total)), seed=1).orderBy(key).collect()
+    kind = rows.schema[key].dataType
+    picked = [sample[len(sample) * i // bands][0] for i in range(1, bands)] if sample else []
+    borders = F.array(*[
+        F.struct(*[F.lit(value).alias(name) for name, value in border.asDict().items()]).cast(kind) for border in picked
+    ])
+    if not picked:
+        return F.lit(0)
+    # Binary search for the number of borders up to the row's key.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(picked).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(borders, at + step - 1) <= F.col(key), at + step).otherwise(at)
+    )
+
+
 def with_next(rows: DataFrame, number: str, tie: str, carried: str) -> DataFrame:
     """Add ``next``: column ``carried`` of the row that follows in descending ``number``; the first follows the last.
 
     Also adds ``band`` and ``place``, which together name the row. Rows are put
-    in order in bands of nearby numbers, and the top row of each band is copied
-    to the end of the band above. Null numbers come last; ``tie`` orders equal ones.
+    in order in bands of about equally many, and the first row of each band is
+    copied to the end of the band before. Null numbers come last; ``tie`` orders
+    equal ones.
     """
-    total, low, high = rows.agg(F.count("*"), F.min(number), F.max(number)).first()
-    low, high = (0, 0) if low is None else (low - 1, high)
-    bands = max(1, total // BAND_ROWS)
-    at = F.coalesce(F.col(number), F.lit(low)).cast("long")
-    band = F.floor((at - F.lit(low)) / F.lit((high - low + 1) / bands)).cast("long")
-    rows = rows.select("*", at.alias("_at"), band.alias("_band"))
-    tops = rows.groupBy("_band").agg(F.max("_at").alias("_top"))
-    upward = Window.orderBy("_band")
+    falling = F.coalesce(F.bitwise_not(F.col(number).cast("long")), F.lit(0).cast("long"))
+    key = F.struct(F.col(number).isNull().alias("missing"), falling.alias("falling"), F.col(tie).alias("tie"))
+    rows = rows.withColumn("_key", key)
+    rows = rows.withColumn("_band", _band(rows, "_key"))
+    tops = rows.groupBy("_band").agg(F.min("_key").alias("_top"))
+    onward = Window.orderBy("_band")
     tops = tops.select("_top", F.coalesce(
-        F.lead("_band").over(upward),
-        F.first("_band").over(upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    ).alias("_above"))
+        F.lag("_band").over(onward),
+        F.last("_band").over(onward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    ).alias("_before"))
     # Written, so that its size is known: a short table then goes to all tasks and the rows stay put.
     tops = tables.kept(tops, "band-tops")
     own = F.struct(F.lit(False).alias("copy"), F.col("_band").alias("band"))
-    copied = F.struct(F.lit(True).alias("copy"), F.col("_above").alias("band"))
-    placed = rows.join(tops, rows["_at"] == tops["_top"], "left").select(
-        "*", F.explode(F.when(F.col("_above").isNull(), F.array(own)).otherwise(F.array(own, copied))).alias("_in")
+    copied = F.struct(F.lit(True).alias("copy"), F.col("_before").alias("band"))
+    placed = rows.join(tops, rows["_key"] == tops["_top"], "left").select(
+        "*", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, copied))).alias("_in")
     )
-    order = Window.partitionBy("_in.band").orderBy("_in.copy", F.desc("_at"), tie)
+    order = Window.partitionBy("_in.band").orderBy("_in.copy", "_key")
     return (
         placed.select("*", F.lead(carried).over(order).alias("next"), F.row_number().over(order).alias("place"))
         .where(~F.col("_in.copy"))
         .withColumn("band", F.col("_in.band"))
-        .drop("_at", "_band", "_top", "_above", "_in")
+        .drop("_key", "_band", "_top", "_before", "_in")
     )
 
 

@@ -203,6 +203,15 @@ def test_next_row_wraps_around_and_copes_with_ties(spark, monkeypatch):
     assert {r.t: r.next for r in got} == dict(zip(order, order[1:] + order[:1]))
 
 
+def test_bands_stay_short_with_far_off_and_null_numbers(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BAND_ROWS", 5)
+    rows = [(i, f"t{i:02}") for i in range(40)] + [(10**15, "far")] + [(None, f"u{i:02}") for i in range(40)]
+    got = fingerprints.with_next(spark.createDataFrame(rows, "n long, t string"), "n", "t", "t").collect()
+    assert max(collections.Counter(r.band for r in got).values()) <= 10
+    order = ["far"] + [f"t{i:02}" for i in reversed(range(40))] + [f"u{i:02}" for i in range(40)]
+    assert {r.t: r.next for r in got} == dict(zip(order, order[1:] + order[:1]))
+
+
 def test_rules_win_over_reputation_and_small_hosts_follow_their_domain(spark):
     rules = [("good.org", "/", "allow"), ("good.org", "/bad", "block"), ("evil.net", "/a", "block")]
     urls = ["http://X.good.org/1", "http://good.org/bad/2#x", None, "nothing", "ftp://notgood.org/"]
