@@ -31,6 +31,8 @@ from curbside.llm import tables
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+# One task reads about so many frames of a bundle.
+TASK_FRAMES = 64
 # Shorter payloads are stored again rather than referred to.
 LEAST_SHARED_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -201,7 +203,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     # A frame holds about a megabyte of records, which bounds each list.
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
-    return frames.mapInPandas(opened, RECORD)
+    # Index rows are far smaller than what they lead to, so tasks are cut by frames and not by size.
+    stretch = ["bundle", F.floor(F.col("frame") / TASK_FRAMES)]
+    tasks = max(1, index.select(*stretch).distinct().count())
+    return frames.repartition(tasks, *stretch).sortWithinPartitions("bundle", "frame").mapInPandas(opened, RECORD)
 
 
 def with_originals(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
