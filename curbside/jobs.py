@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import session
-from curbside.operators import categories, filters, layers, locations, meters, quality, stats
+from curbside.operators import categories, filters, hot_spots, layers, locations, meters, quality, stats
 from curbside.operators.filters import FLAGSHIP
 from curbside.plans import dashboard, exports, merge, meter_layer, requests
 from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS, TICKET_SCHEMA
@@ -155,6 +155,11 @@ def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.top_locations(_violations(spark, tables_dir), 100)
 
 
+def ticket_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy locations at most 50 m apart, joined to hot spots."""
+    return hot_spots.hot_spots(_tickets(spark, tables_dir))
+
+
 def approx_location_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of location groups (HyperLogLog, within 5%)."""
     return stats.approx_location_groups(_violations(spark, tables_dir))
