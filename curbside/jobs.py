@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import session
-from curbside.operators import categories, filters, hot_spots, layers, locations, meters, quality, stats
+from curbside.operators import categories, filters, hot_spots, layers, locations, meters, nearest, quality, stats
 from curbside.operators.filters import FLAGSHIP
 from curbside.plans import dashboard, exports, merge, meter_layer, requests
 from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS, TICKET_SCHEMA
@@ -302,6 +302,12 @@ def meter_ticket_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.meter_ticket_cells(_violations(spark, tables_dir), meters.meters_drop_missing(records))
 
 
+def nearest_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket location with its closest meter, over every parsed meter (no display cap)."""
+    records = meters.meters_cast(meter_source.scan_meters(_pages(spark, tables_dir)))
+    return nearest.nearest_meter(_tickets(spark, tables_dir), records)
+
+
 # --- meters --------------------------------------------------------------
 
 
