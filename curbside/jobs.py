@@ -14,9 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import session
-from curbside.operators import categories, filters, hot_spots, layers, locations, meters, nearest, quality, stats
+from curbside.functions.dates import parse_iso_day
+from curbside.operators import (
+    categories,
+    filters,
+    hot_spots,
+    layers,
+    locations,
+    meters,
+    nearest,
+    outlines,
+    quality,
+    repair,
+    stats,
+    street_names,
+    trends,
+)
 from curbside.operators.filters import FLAGSHIP
-from curbside.plans import dashboard, exports, merge, meter_layer, requests
+from curbside.plans import dashboard, exports, merge, meter_layer, requests, sketches, tiles
 from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS, TICKET_SCHEMA
 from curbside.sources import meters as meter_source
 from curbside.sources import store
@@ -145,6 +160,25 @@ def location_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.location_year_change(_violations(spark, tables_dir))
 
 
+def location_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each location's tickets rise or fall steadily from 2015 to 2024."""
+    return trends.location_trends(_violations(spark, tables_dir))
+
+
+def unusual_ticket_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with far more or fewer tickets than a district usually has on that weekday."""
+    return trends.unusual_ticket_days(_violations(spark, tables_dir))
+
+
+def daily_count_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily sketches of ticket locations; estimate the locations of every date range users asked for."""
+    root = session.work_dir(spark, "daily_sketches")
+    sketches.write_daily_sketches(_violations(spark, tables_dir), root)
+    logged = read_table(spark, tables_dir, "dashboard_requests")
+    days = [parse_iso_day(F.col(c)).alias(c) for c in ("start_date", "end_date")]
+    return sketches.distinct_locations(spark, root, logged.select(*days).dropna())
+
+
 def hourly_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per hour of day, for the dashboard's time-of-day view."""
     return locations.hourly_ticket_counts(_tickets(spark, tables_dir))
@@ -302,6 +336,25 @@ def meter_ticket_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.meter_ticket_cells(_violations(spark, tables_dir), meters.meters_drop_missing(records))
 
 
+def map_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store ticket counts per map tile of every zoom and return them, read back."""
+    root = session.work_dir(spark, "map_tiles")
+    tiles.write_tile_counts(_tickets(spark, tables_dir), root)
+    return tiles.read_tile_counts(spark, root)
+
+
+def repaired_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per location and code, with one borough, neighbourhood and pair of districts per location."""
+    return repair.repaired_map_points(_violations(spark, tables_dir))
+
+
+def district_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the outline of each community district's tickets as a map layer and return it, read back."""
+    root = session.work_dir(spark, "district_layer")
+    store.publish(outlines.district_outlines(_tickets(spark, tables_dir)), root)
+    return store.read_current(spark, root)
+
+
 def nearest_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ticket location with its closest meter, over every parsed meter (no display cap)."""
     records = meters.meters_cast(meter_source.scan_meters(_pages(spark, tables_dir)))
@@ -354,6 +407,11 @@ def load_meter_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ticket quality ------------------------------------------------------
 
 
+def street_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of street names of which one may be a misspelling of the other."""
+    return street_names.street_name_variants(_tickets(spark, tables_dir))
+
+
 def duplicate_summons_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket numbers on several rows: rows, versions, load span."""
     return quality.duplicate_summons_report(_tickets(spark, tables_dir))

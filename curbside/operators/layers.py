@@ -96,15 +96,23 @@ def yearly_map_frames(v: DataFrame) -> DataFrame:
     return colored.select("issue_year", *LOCATION_KEYS, "violation_count", "color")
 
 
+def stack_layers(points: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    """Ticket points under ``layer='violations'``, and each further layer under its name.
+
+    Columns a layer lacks are null.
+    """
+    stacked = points.withColumn("layer", F.lit("violations"))
+    for name, rows in others.items():
+        stacked = stacked.unionByName(rows.withColumn("layer", F.lit(name)), allowMissingColumns=True)
+    return stacked
+
+
 def overlay_layers(points: DataFrame, meters: DataFrame | None, include_meters) -> DataFrame:
     """Stack the meter layer under ``layer='meters'`` when the flag is exactly ``true``.
 
     Ticket filters never apply to meters; columns a layer lacks are null.
     """
-    tickets = points.withColumn("layer", F.lit("violations"))
-    if include_meters != "true" or meters is None:
-        return tickets
-    return tickets.unionByName(meters.withColumn("layer", F.lit("meters")), allowMissingColumns=True)
+    return stack_layers(points, {} if include_meters != "true" or meters is None else {"meters": meters})
 
 
 def map_layer(counts: DataFrame, meters: DataFrame | None, include_meters) -> DataFrame:
