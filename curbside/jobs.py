@@ -38,7 +38,7 @@ from curbside.sources import store
 from curbside.sources import tickets as ticket_source
 from curbside.sources.requests import parse_requests as parse_request_filters
 from curbside.sources.tables import check_every_file, read_table, table_path
-from curbside.streaming import counts
+from curbside.streaming import counts, versions
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,8 +517,9 @@ def merge_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ticket_files(tables_dir: str) -> str:
-    # As a pattern, the path finds a table kept as one file as well as a folder of files.
-    return f"{table_path(tables_dir, 'parking_tickets')}*"
+    # As a pattern, which this name alone matches, the path finds one file as well as a folder of files.
+    path = table_path(tables_dir, "parking_tickets")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,3 +536,11 @@ def stream_total_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = counts.start_total_records(spark, _ticket_files(tables_dir), f"{work}/out", f"{work}/checkpoint", FLAGSHIP)
     query.awaitTermination()
     return counts.read_total_records(spark, f"{work}/out")
+
+
+def stream_current_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all tickets that have arrived into counts of their current versions per location group."""
+    work = session.work_dir(spark, "stream_current_counts")
+    query = versions.start_current_counts(spark, _ticket_files(tables_dir), f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    return versions.read_current_counts(spark, f"{work}/out")

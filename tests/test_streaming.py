@@ -1,3 +1,4 @@
+import datetime as dt
 import time
 from pathlib import Path
 
@@ -5,7 +6,8 @@ from pyspark.sql import functions as F
 
 from curbside.operators.locations import location_counts
 from curbside.sources import tickets
-from curbside.streaming import counts
+from curbside.schema import LOCATION_KEYS, TICKET_SCHEMA
+from curbside.streaming import counts, versions
 
 
 def _land(spark, tables, landing):
@@ -17,8 +19,8 @@ def _land(spark, tables, landing):
     return raw
 
 
-def _run_one_batch(spark, work):
-    query = counts.start_location_counts(
+def _run_one_batch(spark, work, start=counts.start_location_counts):
+    query = start(
         spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint", files_per_batch=1, available_now=False
     )
     deadline = time.monotonic() + 120
@@ -62,3 +64,56 @@ def test_snapshot_leaves_out_a_batch_that_is_still_being_written(spark, scratch)
     write(("16", 2, 1))  # the rest of the second batch
     got = counts.read_location_counts(spark, f"{scratch}/out", f"{scratch}/snapshots").collect()
     assert {(r.violation_code, r.violation_count) for r in got} == {("21", 5), ("16", 2)}
+
+
+def _versions(spark, landing, *rows):
+    """Land made-up tickets: number, hour of loading, code, latitude and council district."""
+    made = [
+        {"summons_number": number, "loaded_at": dt.datetime(2024, 1, 1, hour), "violation_code": code, "latitude": at,
+         "longitude": -73.9, "city_council_district": council}
+        for number, hour, code, at, council in rows
+    ]
+    filled = [tuple(row.get(c) for c in TICKET_SCHEMA.names) for row in made]
+    spark.createDataFrame(filled, TICKET_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    time.sleep(1.1)  # files are taken in order of their time, which may count whole seconds
+
+
+def test_corrected_tickets_leave_their_old_place(spark, scratch):
+    landing, out, checkpoint = (f"{scratch}/{name}" for name in ("landing", "out", "checkpoint"))
+
+    def current():
+        return {
+            (r.violation_code, r.latitude, r.city_council_district): r.violation_count
+            for r in versions.read_current_counts(spark, out).collect()
+        }
+
+    assert current() == {}
+    _versions(spark, landing, (1, 1, "21", 1.5, None), (2, 1, "21", 1.5, None), (3, 5, "4", 2.0, 7), (3, 5, "4", 2.0, 7), (5, 1, None, 0.1, 1))
+    _versions(spark, landing, (1, 2, "16", 1.5, 3), (3, 4, "9", 2.0, 7), (2, 3, "21", None, None), (4, 1, "21", 3.0, 1))
+    _run_one_batch(spark, scratch, versions.start_current_counts)
+    assert current() == {("21", 1.5, None): 2, ("4", 2.0, 7): 1, (None, 0.1, 1): 1}
+    versions.snapshot_current_counts(spark, out)
+    versions.start_current_counts(spark, landing, out, checkpoint).awaitTermination()
+    expected = {("16", 1.5, 3): 1, ("4", 2.0, 7): 1, ("21", 3.0, 1): 1, (None, 0.1, 1): 1}
+    assert current() == expected
+    # On a tie in load time the smaller value wins, and a value wins over none.
+    _versions(spark, landing, (4, 1, "16", 9.0, 1), (5, 1, "Z", 0.1, 1), (3, 5, "4", 2.0, None), (3, 5, "4", 10.0, 1))
+    versions.start_current_counts(spark, landing, out, checkpoint).awaitTermination()
+    expected = {("16", 1.5, 3): 1, ("4", 2.0, 7): 1, ("16", 9.0, 1): 1, ("Z", 0.1, 1): 1}
+    assert current() == expected
+    # A batch repeated after a failure stores the same changes once more, and they count once.
+    again = spark.read.parquet(f"{out}/_ledger").withColumn("committed_ns", F.col("committed_ns") + 1)
+    again.write.parquet(f"{scratch}/again")
+    spark.read.parquet(f"{scratch}/again").write.mode("append").parquet(f"{out}/_ledger")
+    assert current() == expected
+    versions.snapshot_current_counts(spark, out)
+    assert current() == expected
+
+
+def test_restarted_stream_equals_current_versions(spark, tables, scratch):
+    raw = _land(spark, tables, f"{scratch}/landing")
+    _run_one_batch(spark, scratch, versions.start_current_counts)
+    versions.start_current_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    latest = raw.groupBy("summons_number").agg(F.max("loaded_at").alias("loaded_at"))
+    current = raw.join(latest, ["summons_number", "loaded_at"]).select("summons_number", *LOCATION_KEYS).distinct()
+    assert _same(versions.read_current_counts(spark, f"{scratch}/out"), location_counts(current))
