@@ -31,7 +31,7 @@ from curbside.operators import (
     trends,
 )
 from curbside.operators.filters import FLAGSHIP
-from curbside.plans import dashboard, exports, merge, meter_layer, requests, sketches, tiles
+from curbside.plans import dashboard, exports, inventory, merge, meter_layer, requests, sketches, tiles
 from curbside.schema import LOCATION_KEYS, METER_RECORD_CAP, SHOWN_KEYS, TICKET_SCHEMA
 from curbside.sources import meters as meter_source
 from curbside.sources import store
@@ -404,6 +404,13 @@ def load_meter_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meter_layer.load_meter_layer(spark, _pages(spark, tables_dir), out, METER_RECORD_CAP)
 
 
+def meter_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all meter pages into a stored inventory and return it, read back."""
+    root = session.work_dir(spark, "meter_inventory")
+    inventory.merge_pages(spark, _pages(spark, tables_dir), root)
+    return inventory.read_inventory(spark, root)
+
+
 # --- ticket quality ------------------------------------------------------
 
 
