@@ -30,6 +30,8 @@ TILE_ROWS = 4000
 # Queries of a tile that are compared at once, and how far rounding may move a cosine.
 TILE_QUERIES = 128
 ROUNDING = 1e-12
+# A query's nearest leaves are searched first; the others return only what beats the last place there.
+FIRST_LEAVES = 8
 # One row in so many is a query of the registered search.
 ASKED = 50
 
@@ -136,6 +138,7 @@ def _search_tiles(nearest: int):
         vectors, queries = _stack(rows["embedding"]), _stack(asked["embedding"])
         norms, asked_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
         ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
+        floors = asked["floor"].to_numpy() - ROUNDING
         units, last = (vectors / norms[:, None]).T, len(ids) - min(nearest, len(ids))
         found = []
         for at in range(0, len(queries), TILE_QUERIES):
@@ -144,7 +147,7 @@ def _search_tiles(nearest: int):
             near[query_ids[own, None] == ids[None, :]] = -2
             # All that tie with the last place are scored again: ids decide among them.
             least = np.partition(near, last, axis=1)[:, last] - ROUNDING
-            q, v = np.nonzero(near >= np.maximum(least, -1.5)[:, None])
+            q, v = np.nonzero(near >= np.maximum(least, np.maximum(floors[own], -1.5))[:, None])
             q += at
             # Row by row, equal vectors get equal scores wherever they lie.
             exact = (queries[q] * vectors[v]).sum(axis=1) / (asked_norms[q] * norms[v])
@@ -200,11 +203,29 @@ def search(vectors: DataFrame, asked: Column, nearest: int = NEAREST, recall: fl
             yield pd.Series([shared.value.visit(u, sizes, visits, nearest + 1) for u in units], dtype="object")
 
     asking = tables.kept(rows.where("asked").select(
-        F.col("vec_id").alias("query_id"), "embedding", F.explode(leaves("embedding")).alias("leaf")
+        F.col("vec_id").alias("query_id"), "embedding", F.posexplode(leaves("embedding")).alias("visit", "leaf")
     ), "visits")
-    queries = {r["leaf"]: r["count"] for r in asking.groupBy("leaf").count().collect()}
-    if not queries:
+    if asking.isEmpty():
         return spark.createDataFrame([], empty)
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def nearest_of(found: DataFrame) -> DataFrame:
+        return found.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(
+            F.col("rank") <= nearest
+        )
+
+    first = asking.where(F.col("visit") < FIRST_LEAVES).withColumn("floor", F.lit(-2.0))
+    first = tables.kept(nearest_of(_search_leaves(filed, sizes, first, nearest)), "nearest-so-far")
+    floors = first.where(F.col("rank") == nearest).select("query_id", F.col("score").alias("floor"))
+    others = asking.where(F.col("visit") >= FIRST_LEAVES).join(floors, "query_id", "left").fillna(-2.0, ["floor"])
+    return nearest_of(first.drop("rank").unionByName(_search_leaves(filed, sizes, others, nearest)))
+
+
+def _search_leaves(filed: DataFrame, sizes: dict[int, int], asking: DataFrame, nearest: int) -> DataFrame:
+    """For each row of ``asking``, the nearest vectors of its leaf that score at least its ``floor``."""
+    asking = asking.select("query_id", "embedding", "floor", "leaf")
+    # One count per leaf again.
+    queries = {r["leaf"]: r["count"] for r in asking.groupBy("leaf").count().collect()}
 
     def tiles(counts: dict[int, int]) -> Column:
         """How many tiles a leaf's rows need."""
@@ -222,13 +243,9 @@ def search(vectors: DataFrame, asked: Column, nearest: int = NEAREST, recall: fl
     held = tiled(filed, "vec_id", tiles(sizes), tiles(queries), ("tile", "query_tile"))
     wanted = tiled(asking, "query_id", tiles(queries), tiles(sizes), ("query_tile", "tile"))
     key = ["leaf", "tile", "query_tile"]
-    found = held.groupBy(*key).cogroup(wanted.groupBy(*key)).applyInPandas(
+    return held.groupBy(*key).cogroup(wanted.groupBy(*key)).applyInPandas(
         _search_tiles(nearest), "query_id long, vec_id long, score double"
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(
-        F.col("rank") <= nearest
-    )
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
