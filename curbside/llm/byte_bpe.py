@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -27,7 +28,7 @@ from curbside.llm import tables
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters of text whose ids a worker remembers before it starts afresh.
+# Characters of text whose ids a worker remembers before it sets them aside, for as many more.
 REMEMBERED_CHARS = 4_000_000
 
 
@@ -85,46 +86,61 @@ class Codec:
         self.ranks = dict(zip(self.tokens, self.ids))
         self.bytes_of = dict(zip(self.ids, self.tokens))
         self.hash = PerfectHash(self.tokens)
+        # Ranks of all pairs of bytes, which every merge begins with.
+        self.pairs = [self.ranks.get(bytes(divmod(pair, 256))) for pair in range(1 << 16)]
         self.pieces = regex.compile(pattern).findall
         self.spans = regex.compile(r" (?=\S)").split
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.merged: dict[bytes, tuple[int, ...]] = {}
         self.known_chars = 0
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a piece that is no token: merge neighbours, lowest rank first."""
         rank, n = self.ranks.get, len(piece)
         # The part that starts at i ends at end[i]; 0 marks a start that was merged away.
         end, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        # An entry is one number: the rank, then where the pair starts and stops.
+        bits = n.bit_length()
+        places, high = (1 << bits) - 1, 2 * bits
+        pairs = self.pairs
+        heap = [
+            r << high | i << bits | i + 2
+            for i, (a, b) in enumerate(zip(piece, piece[1:])) if (r := pairs[a << 8 | b]) is not None
+        ]
         heapify(heap)
         while heap:
-            _, i, stop = heappop(heap)
+            entry = heappop(heap)
+            i, stop = entry >> bits & places, entry & places
             middle = end[i]
             if not middle or middle == n or end[middle] != stop:
                 continue
             end[i], end[middle] = stop, 0
             before[stop] = i
             if stop < n and (r := rank(piece[i : end[stop]])) is not None:
-                heappush(heap, (r, i, end[stop]))
+                heappush(heap, r << high | i << bits | end[stop])
             left = before[i]
             if left >= 0 and (r := rank(piece[left:stop])) is not None:
-                heappush(heap, (r, left, stop))
+                heappush(heap, r << high | left << bits | stop)
         ids, i = [], 0
         while i < n:
-            ids.append(self.ranks[piece[i : end[i]]])
+            ids.append(rank(piece[i : end[i]]))
             i = end[i]
-        return ids
+        return tuple(ids)
 
     def encode_span(self, span: str) -> bytes:
-        ids: list[int] = []
+        ids = array("I")
         for match in self.pieces(span):
             piece = match.encode("utf-8", "replace")
             at = self.hash.find(piece)
             if self.tokens[at] == piece:
                 ids.append(self.ids[at])
+            elif found := self.merged.get(piece):
+                ids.extend(found)
             else:
-                ids += self.merge(piece)
-        return np.array(ids, "<u4").tobytes()
+                self.merged[piece] = found = self.merge(piece)
+                ids.extend(found)
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers.
@@ -134,14 +150,14 @@ class Codec:
         else, and spans seen before are not encoded again.
         """
         first, *rest = self.spans(text)
-        known = self.known
+        known, older = self.known, self.older
         for span in set(rest).difference(known):
-            known[span] = self.encode_span(" " + span)
+            known[span] = older.get(span) or self.encode_span(" " + span)
             self.known_chars += len(span)
         ids = self.encode_span(first) + b"".join(map(known.__getitem__, rest))
         if self.known_chars > REMEMBERED_CHARS:
-            known.clear()
-            self.known_chars = 0
+            # Spans that keep coming up are taken over from the older ones; the rest is forgotten.
+            self.older, self.known, self.merged, self.known_chars = known, {}, {}, 0
         return ids
 
     def decode(self, ids: bytes) -> bytes:

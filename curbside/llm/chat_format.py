@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from curbside.llm import tables
 
-# A conversation is handled in parts of so many turns, so that a single endless
-# conversation is spread over tasks.
+# Turns without a conversation id belong to no real conversation, and there may be
+# very many of them; they are handled in parts of so many.
 PART_TURNS = 1000
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -51,10 +51,14 @@ def block_starts(rows: DataFrame) -> DataFrame:
     )
 
 
-def in_parts(rows: DataFrame, starts: DataFrame) -> DataFrame:
+def in_parts(rows: DataFrame, starts: DataFrame, part_turns: int | None = None) -> DataFrame:
     """The rows whose block is among ``starts``, with the ``part`` of the conversation that they belong to."""
-    part = F.floor((F.col("row") + F.col("shift")) / PART_TURNS).cast("long").alias("part")
-    return rows.join(starts, _same(("conv_id", "of_conv"), ("block", "of_block"))).select(*rows.columns, part)
+    place = F.col("row") + F.col("shift")
+    part = F.when(F.col("conv_id").isNull(), F.floor(place / (part_turns or PART_TURNS))).otherwise(
+        F.floor(place / part_turns) if part_turns else F.lit(0)
+    )
+    joined = rows.join(starts, _same(("conv_id", "of_conv"), ("block", "of_block")))
+    return joined.select(*rows.columns, part.cast("long").alias("part"))
 
 
 def _turn_hash(seed: int) -> Column:
@@ -108,7 +112,9 @@ def snapshots(turns: DataFrame) -> DataFrame:
     return whole_ones.join(prefixes, ["full_a", "full_b"], "left_semi").select(F.col("of_conv").alias("snapshot"))
 
 
-def render_conversations(turns: DataFrame, start: str = START, end: str = END) -> DataFrame:
+def render_conversations(
+    turns: DataFrame, start: str = START, end: str = END, part_turns: int | None = None
+) -> DataFrame:
     """Text of every conversation that no longer one begins with: ``conv_id``, ``part``, ``n_turns``, ``text``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
@@ -118,12 +124,14 @@ def render_conversations(turns: DataFrame, start: str = START, end: str = END) -
     - Equal conversations under different ids all stay: none is longer.
     - Turns without a conversation id form one conversation with a null id.
     - Null roles and texts are rendered empty.
-    - Part 0 is the whole conversation unless it has more turns than the part size.
+    - Part 0 is the whole conversation. Only where ``part_turns`` is given are
+      longer ones cut into parts of so many turns, each a text of its own. Turns
+      without a conversation id always come in parts.
     """
     rows = ordered(turns)
     starts = block_starts(rows)
-    found = snapshots(in_parts(rows, starts))
-    kept = in_parts(rows, starts.join(found, _same(("of_conv", "snapshot")), "left_anti"))
+    found = snapshots(in_parts(rows, starts, part_turns))
+    kept = in_parts(rows, starts.join(found, _same(("of_conv", "snapshot")), "left_anti"), part_turns)
     rendered = F.transform(
         F.sort_array("turns"),
         lambda t: F.concat(

@@ -41,12 +41,14 @@ def test_long_conversations_are_compared_across_parts(spark):
     turns = spark.range(2500).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"))
     longer = turns.union(turns.where("turn < 1700").select(F.lit(2), "turn"))
     longer = longer.select("*", F.lit("user").alias("role"), F.col("turn").cast("string").alias("text"))
-    got = chat_format.render_conversations(longer).orderBy("part").collect()
+    got = chat_format.render_conversations(longer, part_turns=1000).orderBy("part").collect()
     assert [(r.conv_id, r.part, r.n_turns) for r in got] == [(1, 0, 1000), (1, 1, 1000), (1, 2, 500)]
+    # Unless asked for, no conversation is cut.
+    [whole] = chat_format.render_conversations(longer).collect()
+    assert (whole.conv_id, whole.part, whole.n_turns) == (1, 0, 2500) and whole.text.count("<|im_start|>user") == 2500
 
 
-def test_parts_hold_equally_many_turns_whatever_their_numbers(spark, monkeypatch):
-    monkeypatch.setattr(chat_format, "PART_TURNS", 10)
+def test_parts_hold_equally_many_turns_whatever_their_numbers(spark):
     # Made-up chat turns: 35 without id and number, 25 of one number, and three far apart, logged twice.
     rows = [(None, None, "user", f"{i:02}") for i in range(35)] + [(1, 5, "user", f"{i:02}") for i in range(25)]
     rows += [(2, t, "user", "far") for t in (7, 10**6, 10**12)] * 2
@@ -54,7 +56,7 @@ def test_parts_hold_equally_many_turns_whatever_their_numbers(spark, monkeypatch
     rows += [(3, 5, "user", f"{i:02}") for i in range(10)]
     rows += [(4, 5, "user", f"{i:02}") for i in range(25)] + [(4, 6, "user", "more")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
-    got = chat_format.render_conversations(turns).collect()
+    got = chat_format.render_conversations(turns, part_turns=10).collect()
     sizes = {(r.conv_id, r.part): r.n_turns for r in got}
     assert sizes == {
         (None, 0): 10, (None, 1): 10, (None, 2): 10, (None, 3): 5, (2, 0): 3, (3, 0): 10, (4, 0): 10, (4, 1): 10, (4, 2): 6
@@ -63,6 +65,18 @@ def test_parts_hold_equally_many_turns_whatever_their_numbers(spark, monkeypatch
     assert texts == "".join(f"<|im_start|>user\n{i:02}<|im_end|>\n" for i in range(35))
 
 
+def test_only_conversations_that_no_longer_one_begins_with_are_left(spark):
+    r = random.Random(11)
+    # Made-up chat turns from two words, so that many conversations are starts of others.
+    logged = {i: tuple(r.choice("ab") for _ in range(r.randrange(1, 7))) for i in range(150)}
+    rows = [(c, k, "user", text) for c, turns in logged.items() for k, text in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    starts = {turns[:k] for turns in logged.values() for k in range(1, len(turns))}
+    expected = {c: "".join(f"<|im_start|>user\n{t}<|im_end|>\n" for t in turns) for c, turns in logged.items() if turns not in starts}
+    assert 0 < len(expected) < 150
+    assert {r.conv_id: r.text for r in chat_format.render_conversations(turns).collect()} == expected
+
+
 def test_marginals_equal_those_of_all_taggings():
     random_numbers = np.random.default_rng(1)
     scores, step = random_numbers.normal(size=5), np.exp(random_numbers.normal(size=(2, 2)))
