@@ -10,17 +10,21 @@ the very end form sequences of a power of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from curbside.llm import cutting_stock, tables
 
@@ -30,6 +34,10 @@ CLASSES = 64
 END_ID = 2
 # Characters of text whose ids a worker remembers before it starts afresh.
 REMEMBERED_CHARS = 6_000_000
+# Pieces of words that are encoded as one text.
+JOINED_PIECES = 1000
+# Finds anything but Latin letters, digits and common punctuation, such as marks that combine with a letter.
+UNUSUAL = re.compile(r"[^!-~\u00a1-\u024f\u2010-\u2027]").search
 # Sequences whose running totals are added up together.
 BLOCK = 8192
 
@@ -37,28 +45,82 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
-    """Encodes texts span by span, for tokenizers that never join text across a space or newline."""
+    """Encodes texts word by word, for tokenizers that never join text across a space or newline.
+
+    ``definition`` splits words by a pattern and marks the last token of each
+    piece with a suffix. So the pieces of many words are encoded in one go, in
+    lower case, and each is encoded once however many words it is part of.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Pieces come in lower case and composed, so their tokenizer only has to part them at spaces.
+        self.piece_tokenizer = Tokenizer.from_str(definition)
+        self.piece_tokenizer.encode_special_tokens = True
+        self.piece_tokenizer.normalizer = normalizers.Sequence([])
+        self.piece_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ])
+        rules = json.loads(definition)
+        self.cut = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        suffix = rules["model"]["end_of_word_suffix"]
+        self.ends_piece = np.zeros(1 << 16, bool)
+        self.ends_piece[[i for token, i in rules["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {"": b""}
-        self.known_chars = 0
+        self.pieces: dict[str, bytes] = {}
+        self.known_chars = self.piece_chars = 0
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces, none of which the pattern splits further."""
+        parts = [pieces[at : at + JOINED_PIECES] for at in range(0, len(pieces), JOINED_PIECES)]
+        found = self.piece_tokenizer.encode_batch_fast(list(map(" ".join, parts)), add_special_tokens=False)
+        for part, encoding in zip(parts, found):
+            ids = np.array(encoding.ids, "<u2")
+            ends = (2 * np.flatnonzero(self.ends_piece[ids]) + 2).tolist()
+            ids = ids.tobytes()
+            self.pieces.update(zip(part, [ids[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        self.piece_chars += sum(map(len, pieces))
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Remember the ids of words."""
+        cut, others = {}, []
+        for word in words:
+            if UNUSUAL(word):
+                others.append(word)
+            else:
+                lower = word.lower()
+                if lower.isalpha():
+                    cut[word] = (lower,)
+                elif lower[-1] in ".," and lower[:-1].isalpha():
+                    cut[word] = (lower[:-1], lower[-1])
+                else:
+                    cut[word] = self.cut(lower)
+        if self.piece_chars > REMEMBERED_CHARS:
+            self.pieces, self.piece_chars = {}, 0
+        self._encode_pieces(list(set(chain.from_iterable(cut.values())).difference(self.pieces)))
+        ids = self.pieces.__getitem__
+        for word, pieces in cut.items():
+            self.known[word] = ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u2").tobytes()
+        self.known_chars += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit numbers."""
         if self.known_chars > REMEMBERED_CHARS:
             self.known, self.known_chars = {"": b""}, 0
-        known = self.known
-        ids = []
+        encoded = []
         for text in texts:
-            spans = text.replace("\n", " ").split(" ")
-            if new := list(set(spans).difference(known)):
-                for span, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[span] = np.array(found.ids, "<u2").tobytes()
-                self.known_chars += sum(map(len, new))
-            ids.append(b"".join(map(known.__getitem__, spans)))
-        return ids
+            # Case makes no difference; lower-casing ASCII at once leaves fewer words to remember.
+            words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+            encoded.append((words, list(map(self.known.get, words))))
+        if new := {word for words, ids in encoded for word, x in zip(words, ids) if x is None}:
+            self._encode_words(list(new))
+        return [
+            b"".join([self.known[word] if x is None else x for word, x in zip(words, ids)])
+            for words, ids in encoded
+        ]
 
 
 def _tokenizer(definition: str) -> WordTokenizer:
