@@ -1,16 +1,18 @@
 """Answering many logged dashboard requests in one pass over the tickets.
 
-Rather than one scan per request, tickets are first pre-aggregated to one row
-per issue day and location group, which stays bounded by the date span and
-the site pool however many tickets arrive. Requests are expanded to one row
-per selected (code, borough) pair, using an "any" marker for an empty list;
-each ticket row is offered under its own code and borough and under the
-markers, so every request finds exactly its rows through an equi-join on
-those keys. Only the date range is checked on the joined rows. The request
-side holds one row per request, code and borough; it is broadcast when its
-counted size allows and joined by shuffle otherwise. Every ticket is offered
-under the "any" markers, so for the shuffle those keys are split: each ticket
-takes one of several parts, and a request that uses a marker goes to all.
+Rather than one scan per request, tickets are first gathered to one row per
+location group, with the group's ticket counts per issue day. A group has one
+code and one borough, so a request takes or leaves it as a whole, and only the
+date range looks at its days. Requests are expanded to one row per selected
+(code, borough) pair, using an "any" marker for an empty list; each group is
+offered under its own code and borough and under the markers, so every request
+finds exactly its groups through an equi-join on those keys. What the join
+gives is the answer, one row per request and group, which needs no further
+shuffle or grouping. The request side holds one row per request, code and
+borough; it is broadcast when its counted size allows and joined by shuffle
+otherwise. Every group is offered under the "any" markers, so for the shuffle
+those keys are split: each group takes one of several parts, and a request that
+uses a marker goes to all.
 """
 
 from __future__ import annotations
@@ -60,8 +62,12 @@ def _request_keys(filters: DataFrame) -> DataFrame:
     )
 
 
-def _ticket_keys(v: DataFrame) -> DataFrame:
-    daily = count_groups(filter_geocoded(v), ["issue_date", *LOCATION_KEYS], "_rows")
+def _group_keys(v: DataFrame) -> DataFrame:
+    # Counting by day first bounds a busy group's list by the span of dates.
+    daily = count_groups(filter_geocoded(v), ["issue_date", *LOCATION_KEYS], "rows")
+    groups = daily.groupBy(*LOCATION_KEYS).agg(
+        F.sum("rows").alias("_rows"), F.collect_list(F.struct("issue_date", "rows")).alias("_days")
+    )
     variants = F.array(
         *[
             F.struct(
@@ -74,25 +80,34 @@ def _ticket_keys(v: DataFrame) -> DataFrame:
             for any_boro in (False, True)
         ]
     )
-    return daily.select("*", F.inline(variants))
+    return groups.select("*", F.inline(variants))
 
 
 def _filter_location_counts(v: DataFrame, filters: DataFrame, broadcast_rows: int) -> DataFrame:
     keys = ["_any_code", "_code", "_any_boro", "_boro"]
-    offered, wanted = _ticket_keys(v), _request_keys(filters)
+    offered, wanted = _group_keys(v), _request_keys(filters)
     if is_small(wanted, broadcast_rows):
         # The ticket side streams through the join in many tasks.
         matched = offered.join(F.broadcast(wanted), keys)
     else:
         split = F.col("_any_code") | F.col("_any_boro")
-        part = F.pmod(F.xxhash64("issue_date", *LOCATION_KEYS), F.lit(ANY_KEY_PARTS)).cast("int")
+        part = F.pmod(F.xxhash64(*LOCATION_KEYS), F.lit(ANY_KEY_PARTS)).cast("int")
         parts = F.when(split, F.sequence(F.lit(0), F.lit(ANY_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
         matched = offered.withColumn("_part", F.when(split, part).otherwise(F.lit(0))).join(
             wanted.withColumn("_part", F.explode(parts)), [*keys, "_part"]
         )
-    date_ok = ~F.col("date_filter") | F.col("issue_date").between(F.col("start_day"), F.col("end_day"))
-    kept = matched.where(F.coalesce(date_ok, F.lit(False)))
-    return kept.groupBy("request_id", *LOCATION_KEYS).agg(F.sum("_rows").cast("long").alias("violation_count"))
+
+    def add_day(total: Column, day: Column) -> Column:
+        inside = day["issue_date"].between(F.col("start_day"), F.col("end_day"))
+        return total + F.when(inside, day["rows"]).otherwise(F.lit(0))
+
+    in_range = F.aggregate("_days", F.lit(0).cast("long"), add_day)
+    count = F.when(F.col("date_filter"), in_range).otherwise(F.col("_rows")).alias("violation_count")
+    counts = matched.select("request_id", *LOCATION_KEYS, count).where("violation_count > 0")
+    if filters.groupBy("request_id").count().where("count > 1").isEmpty():
+        return counts
+    # Requests logged under one id are answered together.
+    return counts.groupBy("request_id", *LOCATION_KEYS).agg(F.sum("violation_count").alias("violation_count"))
 
 
 def request_location_counts(
