@@ -3,7 +3,10 @@ import collections
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from curbside import jobs
+from curbside.operators import nearest
 from curbside.operators.nearest import nearest_meter
 
 TICKETS, METERS = "latitude double, longitude double", "meter_number string, latitude double, longitude double"
@@ -53,6 +56,22 @@ def test_equals_all_distances_near_and_far(spark):
     check(found, tickets, meters)
 
 
+def test_crowded_streets_are_not_compared_in_all_pairs(spark, monkeypatch):
+    r = np.random.default_rng(7)
+    # Made-up places: 600 locations and 600 meters within some 1,000 metres.
+    places = (np.array([40.7, -73.9]) + r.uniform(0, 0.01, (1200, 2))).tolist()
+    tickets, meters = [tuple(p) for p in places[:600]], [(f"m{k}", *p) for k, p in enumerate(places[600:])]
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(*point):
+        compared.add(1)
+        return float(metres([point[:2]], [point[2:]])[0, 0])
+
+    monkeypatch.setattr(nearest, "distance_m", F.udf(counted, "double"))
+    check(nearest_meter(spark.createDataFrame(tickets, TICKETS), spark.createDataFrame(meters, METERS)).collect(), tickets, meters)
+    assert 600 <= compared.value < 600 * 60
+
+
 def test_without_usable_meters_locations_stay(spark):
     tickets = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0)], TICKETS)
     for meters in ([], [("m", None, 1.0), ("m", 91.0, 0.0)]):
