@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.operators.joins import is_small
 from curbside.schema import GEOCODED_SQL, LOCATION_KEYS, TICKET_SCHEMA
 from curbside.sources import store
 from curbside.streaming.counts import FILES_PER_BATCH, ticket_stream
@@ -30,6 +33,8 @@ from curbside.streaming.counts import FILES_PER_BATCH, ticket_stream
 LEDGER = "batch_id long, changes string, committed_ns long"
 # On a tie in load time, the smallest of these decides, in this order.
 TIE_KEYS = ["violation_code", "latitude", "longitude", "boro", "nta_name", "city_council_district", "community_district"]
+# Readers look up stored groups among at most so many later changes, some 20 MB.
+TOUCHED_ROW_LIMIT = 100_000
 # ``corrected`` is null for numbers seen for the first time.
 CHANGES = T.StructType([
     T.StructField("corrected", T.LongType()), *[TICKET_SCHEMA[k] for k in LOCATION_KEYS],
@@ -86,37 +91,61 @@ def start_current_counts(
     return writer.start()
 
 
-def _stored_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All changes that still count: those of the last snapshot and of every micro-batch after it."""
-    changes, through = spark.createDataFrame([], CHANGES), -1
+def _stored_parts(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The last snapshot, or else the first micro-batch, and what every micro-batch after it changed."""
+    none = spark.createDataFrame([], CHANGES)
+    snapshot, through = None, -1
     try:
-        changes = store.read_current(spark, f"{out_dir}/snapshots")
-        through = changes.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        snapshot = store.read_current(spark, f"{out_dir}/snapshots")
+        through = snapshot.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
     except (AnalysisException, FileNotFoundError):
         pass
     try:
         ledger = spark.read.schema(LEDGER).parquet(f"{out_dir}/_ledger")
     except AnalysisException:
-        return changes
+        return none if snapshot is None else snapshot, none
     # One short row per micro-batch since the last snapshot. A repeated batch gives the same changes again.
     later = ledger.where(F.col("batch_id") > through).groupBy("batch_id").agg(F.max_by("changes", "committed_ns")).collect()
-    if later:
-        changes = changes.unionByName(spark.read.schema(CHANGES).parquet(*[folder for _, folder in later]))
-    last = F.max("batch_id").over(Window.partitionBy("corrected"))
-    corrected = changes.where("corrected IS NOT NULL").withColumn("last", last).where("batch_id = last").drop("last")
-    return changes.where("corrected IS NULL").unionByName(corrected)
+    folders = [folder for _, folder in sorted(later)]
+    if snapshot is None and folders:
+        snapshot = spark.read.schema(CHANGES).parquet(folders.pop(0))
+    later_changes = spark.read.schema(CHANGES).parquet(*folders) if folders else none
+    return none if snapshot is None else snapshot, later_changes
 
 
-def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Ticket numbers per location group, each by its current version; groups left with none are gone."""
-    changes = _stored_changes(spark, out_dir.rstrip("/")).where(GEOCODED_SQL)
-    return changes.groupBy(*LOCATION_KEYS).agg(F.sum("change").alias("violation_count")).where("violation_count > 0")
+def _last_corrections(changes: DataFrame) -> DataFrame:
+    """Of each corrected ticket number, the changes of its last correction."""
+    last = F.max("batch_id").over(Window.partitionBy("corrected"))
+    return changes.where("corrected IS NOT NULL").withColumn("last", last).where("batch_id = last").drop("last")
+
+
+def read_current_counts(spark: SparkSession, out_dir: str, broadcast_rows: int = TOUCHED_ROW_LIMIT) -> DataFrame:
+    """Ticket numbers per location group, each by its current version; groups left with none are gone.
+
+    The snapshot, or first micro-batch, has one row per group already. While at
+    most ``broadcast_rows`` changes have followed, only the groups that they
+    touch are summed again, and all others are read as they are stored.
+    """
+    first, later = _stored_parts(spark, out_dir.rstrip("/"))
+    stored = first.where("corrected IS NULL").where(GEOCODED_SQL)
+    changes = later.where("corrected IS NULL").unionByName(_last_corrections(first.unionByName(later))).where(GEOCODED_SQL)
+    untouched = None
+    if is_small(changes, broadcast_rows):
+        touched = F.broadcast(changes.select(*[F.col(k).alias(f"touched_{k}") for k in LOCATION_KEYS]).distinct())
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in LOCATION_KEYS])
+        untouched = stored.join(touched, same, "left_anti").select(*LOCATION_KEYS, F.col("change").alias("violation_count"))
+        stored = stored.join(touched, same, "left_semi")
+    counts = stored.unionByName(changes).groupBy(*LOCATION_KEYS).agg(F.sum("change").alias("violation_count"))
+    counts = counts.where("violation_count > 0")
+    return counts if untouched is None else untouched.unionByName(counts)
 
 
 def snapshot_current_counts(spark: SparkSession, out_dir: str) -> str:
     """Publish the changes so far in short form, so that readers need not go through earlier batches again."""
     out_dir = out_dir.rstrip("/")
-    short = _stored_changes(spark, out_dir).groupBy("corrected", *LOCATION_KEYS).agg(
+    first, later = _stored_parts(spark, out_dir)
+    changes = first.unionByName(later)
+    short = changes.where("corrected IS NULL").unionByName(_last_corrections(changes)).groupBy("corrected", *LOCATION_KEYS).agg(
         F.sum("change").alias("change"), F.max("batch_id").alias("batch_id")
     )
     return store.publish(short, f"{out_dir}/snapshots")

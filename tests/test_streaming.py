@@ -82,10 +82,10 @@ def test_corrected_tickets_leave_their_old_place(spark, scratch):
     landing, out, checkpoint = (f"{scratch}/{name}" for name in ("landing", "out", "checkpoint"))
 
     def current():
-        return {
-            (r.violation_code, r.latitude, r.city_council_district): r.violation_count
-            for r in versions.read_current_counts(spark, out).collect()
-        }
+        # Summing only the groups that later changes touch gives the same as summing all.
+        few, every = (versions.read_current_counts(spark, out, n).collect() for n in (1000, 0))
+        assert sorted(few, key=str) == sorted(every, key=str)
+        return {(r.violation_code, r.latitude, r.city_council_district): r.violation_count for r in few}
 
     assert current() == {}
     _versions(spark, landing, (1, 1, "21", 1.5, None), (2, 1, "21", 1.5, None), (3, 5, "4", 2.0, 7), (3, 5, "4", 2.0, 7), (5, 1, None, 0.1, 1))
@@ -117,3 +117,16 @@ def test_restarted_stream_equals_current_versions(spark, tables, scratch):
     latest = raw.groupBy("summons_number").agg(F.max("loaded_at").alias("loaded_at"))
     current = raw.join(latest, ["summons_number", "loaded_at"]).select("summons_number", *LOCATION_KEYS).distinct()
     assert _same(versions.read_current_counts(spark, f"{scratch}/out"), location_counts(current))
+
+
+def test_groups_without_later_changes_are_read_without_a_shuffle(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _versions(spark, landing, (1, 1, "21", 1.5, None), (2, 1, "21", 1.5, None), (3, 1, None, 0.0, 7), (4, 1, "9", -0.0, 7))
+    versions.start_current_counts(spark, landing, out, f"{scratch}/checkpoint").awaitTermination()
+    _versions(spark, landing, (5, 1, None, -0.0, 7), (6, 1, "4", 2.0, 7))
+    versions.start_current_counts(spark, landing, out, f"{scratch}/checkpoint").awaitTermination()
+    counts = versions.read_current_counts(spark, out)
+    got = {(r.violation_code, r.latitude, r.city_council_district): r.violation_count for r in counts.collect()}
+    assert got == {("21", 1.5, None): 2, (None, 0.0, 7): 2, ("9", 0.0, 7): 1, ("4", 2.0, 7): 1}
+    untouched = counts._jdf.queryExecution().sparkPlan().children().apply(0).toString()
+    assert "LeftAnti" in untouched and "Aggregate(keys=[latitude" not in untouched
