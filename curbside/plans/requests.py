request_location_counts: send most tickets through one shuffle, not two

Symptom: Every ticket was shuffled twice, once to count it by day and once to gather its location group.
Evidence: Over 0.07 GB of tickets, 196 MB were shuffled: 93 MB for 2.06 million daily counts and 102 MB for almost as many group rows. Counting by day only bounds groups with very many tickets.
Fix: Only places with more than a thousandth of all tickets are counted by day first. All others go straight to their group, where a window lists their days.
Effect: at 1 GB of input CPU 547 -> 533 s, shuffle 1.89 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.62 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2348 -> 2165 s, shuffle 11.30 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 3.75 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 552 -> 519 s, shuffle 1.89 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.62 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -17,7 +17,7 @@ uses a marker goes to all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.dates import given
@@ -43,6 +43,8 @@ def _choices(values: Column) -> Column:
     return F.when(F.size(distinct) == F.lit(0), anything).otherwise(chosen)
 
 
+# A place with more than this share of all tickets is busy. At most 1,000 places can be.
+BUSY_SHARE = 0.001
 # Parts into which the keys with an "any" marker are split when the join shuffles.
 ANY_KEY_PARTS = 64
 
@@ -62,12 +64,31 @@ def _request_keys(filters: DataFrame) -> DataFrame:
     )
 
 
+def _daily_counts(v: DataFrame) -> DataFrame:
+    """Tickets with coordinates by day and location group; a day may have several rows, which add up.
+
+    Counting by day bounds the list of days of a group with very many tickets,
+    but takes a shuffle. So only tickets of busy places are counted; all others
+    stay one row each.
+    """
+    # Adding zero turns minus zero into zero, so that a group shows one value.
+    kept = filter_geocoded(v).withColumns({k: F.col(k) + F.lit(0.0) for k in ("latitude", "longitude")})
+    place = F.xxhash64("latitude", "longitude")
+    busy = place.isin(kept.select(place.alias("place")).freqItems(["place"], BUSY_SHARE).first()[0])
+    counted = count_groups(kept.where(busy), ["issue_date", *LOCATION_KEYS], "rows")
+    return kept.where(~busy).withColumn("rows", F.lit(1).cast("long")).unionByName(counted)
+
+
 def _group_keys(v: DataFrame) -> DataFrame:
-    # Counting by day first bounds a busy group's list by the span of dates.
-    daily = count_groups(filter_geocoded(v), ["issue_date", *LOCATION_KEYS], "rows")
-    groups = daily.groupBy(*LOCATION_KEYS).agg(
-        F.sum("rows").alias("_rows"), F.collect_list(F.struct("issue_date", "rows")).alias("_days")
+    # A window sorts a task's tickets once; grouping them into lists would hold two sorted copies.
+    # A window sorts a task's tickets once; grouping them into lists would hold two sorted copies.
+    by_day = Window.partitionBy(*LOCATION_KEYS).orderBy("_day")
+    group = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = _daily_counts(v).select(*LOCATION_KEYS, F.struct("issue_date", "rows").alias("_day")).select(
+        *LOCATION_KEYS, F.collect_list("_day").over(group).alias("_days"), F.row_number().over(by_day).alias("_place")
     )
+    total = F.aggregate("_days", F.lit(0).cast("long"), lambda total, day: total + day["rows"])
+    groups = listed.where("_place = 1").select(*LOCATION_KEYS, total.alias("_rows"), "_days")
     variants = F.array(
         *[
             F.struct(
