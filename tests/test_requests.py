@@ -1,7 +1,7 @@
 import datetime as dt
 
 from curbside.plans import requests
-from curbside.schema import REQUESTS_SCHEMA
+from curbside.schema import REQUESTS_SCHEMA, VIOLATION_SCHEMA
 from curbside.sources.requests import parse_requests
 from curbside.sources.tables import read_table
 from curbside.sources.tickets import scan_violations
@@ -97,6 +97,21 @@ def test_shuffled_and_broadcast_requests_agree(spark, tables):
     assert shuffled.exceptAll(broadcast).count() == 0
 
 
+def test_busy_and_quiet_places_count_alike(spark):
+    # Made-up tickets: one place with 2,000, also written as minus zero and without dates, among 3,000 places with one or two.
+    days = [None, dt.date(2016, 1, 1), dt.date(2016, 12, 31), dt.date(2017, 1, 1)]
+    rows = [(days[i % 4], "21", (0.0, -0.0)[i % 3 == 0], 1.0, "M", None, None, i % 2) for i in range(2000)]
+    rows += [(days[i % 4], (None, "21", "4")[i % 3], 40.0 + i % 3000, 1.0, (None, "M")[i % 2], "x", 1, 2) for i in range(4000)]
+    reqs = [
+        (None, None, [], [], None),
+        ("2016-01-01", "2016-12-31", [], [], None),
+        ("2016-12-31", "2017-01-01", ["21"], ["M"], None),
+    ]
+    v = spark.createDataFrame(rows, VIOLATION_SCHEMA).repartition(5)
+    got = {r.request_id: (r.total_records, r.location_groups) for r in requests.dashboard_batch(v, logged(spark, reqs)).collect()}
+    assert got == {i: brute_force(rows, req) for i, req in enumerate(reqs)}
+
+
 def test_cost_profile_groups_equal_filters(spark, tables):
     v = scan_violations(read_table(spark, tables, "parking_tickets"))
     reqs = logged(spark, [
